@@ -24,10 +24,11 @@ def _dated(df: DataFrame, time_col: str) -> DataFrame:
     return df.where(F.col("icao24").isNotNull()).withColumn("analysis_date", utc_date(F.col(time_col)))
 
 
-def country_traffic(df: DataFrame, time_col: str = "poll_time") -> DataFrame:
-    """Per UTC date and origin country: distinct aircraft and report rows.
-    NULL ``icao24`` rows are ignored; a NULL country is its own group."""
-    return _dated(df, time_col).groupBy("analysis_date", "origin_country").agg(
+def country_traffic(df: DataFrame, time_col: str = "poll_time", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per UTC date and origin country (and the extra ``keys``): distinct
+    aircraft and report rows.  NULL ``icao24`` rows are ignored; a NULL
+    country is its own group."""
+    return _dated(df, time_col).groupBy(*keys, "analysis_date", "origin_country").agg(
         F.count_distinct("icao24").alias("unique_flights"),
         F.count(F.lit(1)).alias("total_positions"),
     )
@@ -43,13 +44,13 @@ def approx_country_traffic(df: DataFrame, time_col: str = "poll_time", rsd: floa
     )
 
 
-def hourly_density(df: DataFrame, time_col: str = "poll_time") -> DataFrame:
-    """Per UTC date and hour: report rows, distinct aircraft and reports per
-    second (always over 3600 s)."""
+def hourly_density(df: DataFrame, time_col: str = "poll_time", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per UTC date and hour (and the extra ``keys``): report rows, distinct
+    aircraft and reports per second (always over 3600 s)."""
     out = (
         _dated(df, time_col)
         .withColumn("hour", utc_hour(F.col(time_col)))
-        .groupBy("analysis_date", "hour")
+        .groupBy(*keys, "analysis_date", "hour")
         .agg(
             F.count(F.lit(1)).alias("flight_count"),
             F.count_distinct("icao24").alias("unique_aircraft"),
