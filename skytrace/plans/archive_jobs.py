@@ -89,7 +89,7 @@ def record_envelopes(polls: DataFrame) -> DataFrame:
         fields["callsign"] = normalize_callsign(r["callsign"])
         return encode_record(F.col("fetched_at"), fields)
 
-    texts = F.transform(captures.kept_vectors(captures._states()), record)
+    texts = F.transform(captures.kept_vectors(captures.payload_states()), record)
     body = F.concat(F.lit('{"states": ['), F.array_join(texts, ", "), F.lit("]}"))
     return docs.where(F.size(texts) > 0).select(
         object_key(F.col("fetched_at")).alias("object_key"), "fetched_at", "poll_id",

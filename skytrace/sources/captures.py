@@ -33,8 +33,9 @@ def payload_document(polls: DataFrame) -> DataFrame:
     return polls.withColumn("_doc", F.when(F.col("http_status") == OK, json_object(F.col("payload"))))
 
 
-def _states(doc: Column = F.col("_doc")) -> Column:
-    return variant_array(doc, "$.states")
+def payload_states(doc: Column | None = None) -> Column:
+    """The ``states`` array of the payload document (``_doc`` by default)."""
+    return variant_array(F.col("_doc") if doc is None else doc, "$.states")
 
 
 def kept_vectors(states: Column) -> Column:
@@ -49,7 +50,7 @@ def drop_empty_polls(polls: DataFrame) -> DataFrame:
     """Polls that succeeded with a JSON object payload whose ``states`` has
     at least one element (null elements count)."""
     docs = payload_document(polls)
-    n = F.size(_states())
+    n = F.size(payload_states())
     return docs.where(F.col("_doc").isNotNull() & F.coalesce(n >= 1, F.lit(False))).select(
         "poll_id", "collector", "fetched_at", n.alias("n_states")
     )
@@ -59,7 +60,7 @@ def drop_short_states(polls: DataFrame) -> DataFrame:
     """One row per kept state vector of successful polls: its position and
     its length.  A bad vector never removes the others of its poll."""
     docs = payload_document(polls).where(F.col("_doc").isNotNull())
-    kept = docs.select("poll_id", F.explode(kept_vectors(_states())).alias("s"))
+    kept = docs.select("poll_id", F.explode(kept_vectors(payload_states())).alias("s"))
     return kept.select("poll_id", F.col("s.state_index").alias("state_index"), F.size("s.vector").alias("slots"))
 
 
@@ -72,7 +73,7 @@ def decode_states(polls: DataFrame) -> DataFrame:
         "poll_id",
         F.col("fetched_at").alias("timestamp"),
         F.timestamp_seconds(typed_field(F.col("_doc"), "time", "bigint")).alias("snapshot_time"),
-        F.explode(kept_vectors(_states())).alias("s"),
+        F.explode(kept_vectors(payload_states())).alias("s"),
     )
     decoded = exploded.select(
         "poll_id", F.col("s.state_index").alias("state_index"), "timestamp", "snapshot_time",
@@ -108,7 +109,7 @@ def with_state_sources(polls: DataFrame) -> DataFrame:
     the payload has vectors, else NULL) and ``n_states``."""
     docs = payload_document(polls)
     out = docs.withColumn("_page_rows", kept_page_rows(F.col("html"))).withColumn(
-        "_api_vectors", kept_vectors(_states())
+        "_api_vectors", kept_vectors(payload_states())
     )
     n_page = _count(F.col("_page_rows"))
     n_api = _count(F.col("_api_vectors"))
