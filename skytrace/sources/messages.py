@@ -18,7 +18,10 @@ from skytrace.schemas import MESSAGE_SCHEMA
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 
 # Replays re-deliver an offset with its original broker timestamp, soon after
-# the first delivery; this bounds the deduplication state of a stream.
+# the first delivery; this bounds the deduplication state of a stream.  It
+# assumes messages reach the stream in broker-time order up to this horizon
+# (true of the Kafka source and of a landing job writing files in order);
+# a message older than the horizon behind the newest one seen is dropped.
 REPLAY_HORIZON = "10 minutes"
 
 
