@@ -56,7 +56,7 @@ def read_archive_files(spark: SparkSession, root: str, day: dt.date | None = Non
     try:
         files = spark.read.format("binaryFile").load(pattern)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(getattr(err, "getErrorClass", lambda: "")() or err):
+        if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
             return spark.createDataFrame([], ARCHIVE_OBJECTS)
         raise
     rel = F.regexp_extract(F.col("path"), r"([^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+)$", 1)

@@ -12,9 +12,11 @@ a NULL change instead of rewriting history.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -139,6 +141,11 @@ def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     )
 
 
+# The state function runs in Python workers; ship it by value so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def altitude_deltas(messages: DataFrame) -> DataFrame:
     """Per message with an aircraft, event time and altitude: the change
     and rate since the aircraft's previous report (NULL after a gap over

@@ -109,3 +109,20 @@ def test_encode_then_parse_gives_back_the_reports(spark, sf_mid):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     sample = json.loads(encoded.first().value)
     assert len(sample) == 18 and sample["timestamp"].endswith("+00:00")
+
+
+def test_archive_files_by_day(spark, tmp_path):
+    # Made-up archive files in the <node>/YYYY/MM/DD/HH layout.
+    for key, body in [
+        ("node00/2026/03/15/00/flights_0000.json", json.dumps({"time": 1773532800, "states": [GOOD]})),
+        ("node01/2026/03/15/23/flights_5959.json", '{"states": [{"icao24": "abc", "timestamp": "2026-03-15T23:59:59"}]}'),
+        ("node01/2026/03/16/00/flights_0001.json", '{"states": []}'),
+    ]:
+        path = tmp_path / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    day = archive.read_archive_files(spark, str(tmp_path), dt.date(2026, 3, 15))
+    assert sorted(r.object_key for r in day.collect()) == [
+        "node00/2026/03/15/00/flights_0000.json", "node01/2026/03/15/23/flights_5959.json"]
+    assert archive.flatten_snapshots(day).count() == 2
+    assert archive.read_archive_files(spark, str(tmp_path), dt.date(2026, 3, 17)).count() == 0
