@@ -1,6 +1,6 @@
 -- Every object of the 2026-03-15 folders: readability, envelope, time and number of states.
 WITH o AS (
-  SELECT object_key, body, json_valid(body) AND json_type(body) = 'OBJECT' AS readable
+  SELECT object_key, body, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS readable
   FROM archive_objects
   WHERE regexp_matches(object_key, '^[^/]+/2026/03/15/')
 )

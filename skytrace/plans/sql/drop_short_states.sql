@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT poll_id, CAST(json_extract(payload, '$.states') AS JSON[]) AS states
   FROM poll_captures
-  WHERE http_status = 200 AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+  WHERE http_status = 200 AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
     AND json_type(payload, '$.states') = 'ARRAY'
 ), e AS (
   SELECT poll_id, UNNEST(states) AS el, UNNEST(range(len(states))) AS state_index FROM p

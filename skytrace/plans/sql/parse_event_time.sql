@@ -4,7 +4,7 @@ WITH m AS (
   FROM live_messages
 ), t AS (
   SELECT kafka_partition, kafka_offset,
-         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
+         CASE WHEN CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
               THEN json_extract_string(value, '$.timestamp') END AS ts
   FROM m
 )
