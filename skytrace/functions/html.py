@@ -37,28 +37,36 @@ def cell_text(cell: Column) -> Column:
 
 def page_rows(html: Column) -> Column:
     """All ``<tr>`` rows of a page as ``ARRAY<STRUCT>`` with their 0-based
-    index, cell count and the parsed fields (before the keep rules)."""
+    index, cell count and the parsed fields (before the keep rules).
+
+    Two passes: the first splits each row into cell texts, the second reads
+    fields from them -- lambdas get no common-subexpression elimination, so
+    the cell split must not be repeated per field."""
     rows = F.regexp_extract_all(html, F.lit(ROW_PATTERN), 1)
+    split = F.transform(
+        rows,
+        lambda row, index: F.struct(
+            index.alias("row_index"),
+            F.transform(F.regexp_extract_all(row, F.lit(CELL_PATTERN), 1), cell_text).alias("cells"),
+        ),
+    )
 
-    def parse(row: Column, index: Column) -> Column:
-        cells = F.transform(F.regexp_extract_all(row, F.lit(CELL_PATTERN), 1), cell_text)
-        lon_text = F.get(cells, 4)
-        lat_text = F.get(cells, 5)
-        alt_text = F.get(cells, 6)
+    def parse(row: Column) -> Column:
+        cells = row["cells"]
         return F.struct(
-            index.alias("row_index"),
+            row["row_index"].alias("row_index"),
             F.size(cells).alias("n_cells"),
             F.get(cells, 0).alias("icao24"),
             F.nullif(F.get(cells, 1), F.lit("")).alias("callsign"),
             F.get(cells, 2).alias("origin_country"),
-            F.regexp_substr(lon_text, F.lit(COORDINATE_PATTERN)).cast("double").alias("longitude"),
-            F.regexp_substr(lat_text, F.lit(COORDINATE_PATTERN)).cast("double").alias("latitude"),
+            F.regexp_substr(F.get(cells, 4), F.lit(COORDINATE_PATTERN)).cast("double").alias("longitude"),
+            F.regexp_substr(F.get(cells, 5), F.lit(COORDINATE_PATTERN)).cast("double").alias("latitude"),
             F.coalesce(
-                F.regexp_substr(alt_text, F.lit(ALTITUDE_PATTERN)).cast("double"), F.lit(0.0)
+                F.regexp_substr(F.get(cells, 6), F.lit(ALTITUDE_PATTERN)).cast("double"), F.lit(0.0)
             ).alias("altitude"),
         )
 
-    return F.transform(rows, parse)
+    return F.transform(split, parse)
 
 
 def kept_page_rows(html: Column) -> Column:

@@ -74,15 +74,19 @@ def decode_record_element(element: Column) -> Column:
     return F.from_json(F.to_json(element), MESSAGE_SCHEMA)
 
 
-def encode_record(timestamp: Column, fields: dict[str, Column] | None = None) -> Column:
+def encode_record(
+    timestamp: Column | None, fields: dict[str, Column] | None = None, timestamp_text: Column | None = None
+) -> Column:
     """The JSON text of one state record: ``timestamp`` as ISO-8601 UTC text
     ending in ``+00:00`` plus the 17 fields, NULLs written out as JSON null.
 
     ``fields`` maps field names to columns; missing names are read from the
-    column of the same name.
+    column of the same name.  ``timestamp_text`` passes the text already
+    formatted (inside array lambdas, format it once outside).
     """
     fields = fields or {}
-    cols = [iso_utc_text(timestamp).alias("timestamp")]
+    text = iso_utc_text(timestamp) if timestamp_text is None else timestamp_text
+    cols = [text.alias("timestamp")]
     for name, dtype in STATE_FIELDS:
         cols.append(fields.get(name, F.col(name)).cast(dtype).alias(name))
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.functions.records import decode_vector, encode_record
+from skytrace.functions.records import encode_record
+from skytrace.functions.timeutil import iso_utc_text
 from skytrace.functions.text import normalize_callsign
 from skytrace.plans.store import TableStore
 from skytrace.schemas import STATE_FIELD_NAMES, STATE_FIELDS
@@ -84,12 +85,14 @@ def record_envelopes(polls: DataFrame) -> DataFrame:
     docs = captures.payload_document(polls).where(F.col("_doc").isNotNull())
 
     def record(s: Column) -> Column:
-        r = decode_vector(s["vector"])
+        r = s["r"]
         fields = {name: r[name] for name in STATE_FIELD_NAMES}
         fields["callsign"] = normalize_callsign(r["callsign"])
-        return encode_record(F.col("fetched_at"), fields)
+        return encode_record(None, fields, timestamp_text=F.col("_ts_text"))
 
-    texts = F.transform(captures.kept_vectors(captures.payload_states()), record)
+    decoded = captures.decoded_vectors(captures.kept_vectors(captures.payload_states()))
+    docs = docs.withColumn("_ts_text", iso_utc_text(F.col("fetched_at")))
+    texts = F.transform(decoded, record)
     body = F.concat(F.lit('{"states": ['), F.array_join(texts, ", "), F.lit("]}"))
     return docs.where(F.size(texts) > 0).select(
         object_key(F.col("fetched_at")).alias("object_key"), "fetched_at", "poll_id",

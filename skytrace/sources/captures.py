@@ -46,6 +46,14 @@ def kept_vectors(states: Column) -> Column:
     return F.filter(indexed, lambda s: F.coalesce(F.size(s["vector"]) >= STATE_SLOTS, F.lit(False)))
 
 
+def decoded_vectors(vectors: Column) -> Column:
+    """Kept vectors (see :func:`kept_vectors`) decoded once each, as
+    ``ARRAY<STRUCT<state_index, r>>`` with ``r`` the 17 typed fields."""
+    return F.transform(
+        vectors, lambda s: F.struct(s["state_index"].alias("state_index"), decode_vector(s["vector"]).alias("r"))
+    )
+
+
 def drop_empty_polls(polls: DataFrame) -> DataFrame:
     """Polls that succeeded with a JSON object payload whose ``states`` has
     at least one element (null elements count)."""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skytrace.functions.records import decode_vector, encode_record
+from skytrace.functions.records import encode_record
 from skytrace.functions.text import normalize_callsign
 from skytrace.plans.archive_jobs import object_key
 from skytrace.schemas import STATE_FIELDS
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def _api_state(s: Column) -> Column:
-    r = decode_vector(s["vector"])
+    r = s["r"]
     fields = [r[name].alias(name) for name, _ in STATE_FIELDS]
     fields[1] = normalize_callsign(r["callsign"]).alias("callsign")
     return F.struct(s["state_index"].alias("state_index"), *fields)
@@ -65,7 +65,7 @@ def fanout_messages(polls: DataFrame) -> DataFrame:
     capture_seconds = F.unix_seconds(F.col("fetched_at"))
     states = F.when(
         F.col("source") == "html", F.transform("_page_rows", lambda r: _page_state(r, capture_seconds))
-    ).otherwise(F.transform("_api_vectors", _api_state))
+    ).otherwise(F.transform(captures.decoded_vectors(F.col("_api_vectors")), _api_state))
     exploded = sourced.select("poll_id", "source", "fetched_at", F.explode(states).alias("s")).select(
         "poll_id", "source", "fetched_at", "s.*"
     )

@@ -10,12 +10,14 @@ table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrace.operators.enrich import next_trigger, serving_rows
-from skytrace.plans import batch
+from skytrace.functions.timeutil import ts_literal
 from skytrace.schemas import LIVE_MESSAGES, SERVING_COLUMNS
 from skytrace.session import use_utc
 from skytrace.sources.messages import distinct_messages, is_corrupt, parse_messages, with_event_time
@@ -77,6 +79,38 @@ REPORT_SERVING_SCHEMA = T.StructType(
 )
 
 
+# The serving table is partitioned by the UTC hour of processing, so the
+# dashboard's look-back reads touch one or two partitions.
+PROCESSED_HOUR = "processed_hour"
+
+
+def _hour_label(ts: Column) -> Column:
+    return F.date_format(ts, "yyyy-MM-dd-HH")
+
+
+def start_speed_layer(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None):
+    """Start the real-time job on a message stream (Kafka or landed files):
+    serving rows appended to the Parquet serving table, partitioned by
+    processing hour, every 30 seconds by default."""
+    rows = serving_stream(messages).withColumn(PROCESSED_HOUR, _hour_label(F.col("processed_at")))
+    return append_to_files(rows, paths, trigger, partition_by=(PROCESSED_HOUR,), query_name="speed_layer")
+
+
+def read_serving_table(
+    spark: SparkSession, paths: StreamPaths, as_of: dt.datetime | None = None, lookback: dt.timedelta | None = None
+) -> DataFrame:
+    """The serving table; with ``as_of`` and ``lookback`` only rows processed
+    in ``[as_of - lookback, as_of]``, pruned to their hour partitions."""
+    schema = T.StructType([*SERVING_SCHEMA.fields, T.StructField(PROCESSED_HOUR, T.StringType())])
+    table = read_appended(spark, paths, schema)
+    if as_of is not None and lookback is not None:
+        end = as_of.astimezone(dt.timezone.utc)
+        start = end - lookback
+        hours = F.col(PROCESSED_HOUR).between(f"{start:%Y-%m-%d-%H}", f"{end:%Y-%m-%d-%H}")
+        table = table.where(hours & F.col("processed_at").between(ts_literal(start), ts_literal(end)))
+    return table.drop(PROCESSED_HOUR)
+
+
 def speed_layer_stream(
     spark: SparkSession, data_dir: str, paths: StreamPaths | None = None, trigger: dict | None = None
 ) -> DataFrame:
@@ -84,9 +118,8 @@ def speed_layer_stream(
     return the serving table: one row per distinct message."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "speed-layer", "serving")
-    rows = serving_stream(stream_table(spark, data_dir, "live_messages"))
-    drain(append_to_files(rows, paths, trigger or REPLAY_TRIGGER, query_name=None))
-    return read_appended(spark, paths, SERVING_SCHEMA)
+    drain(start_speed_layer(stream_table(spark, data_dir, "live_messages"), paths, trigger or REPLAY_TRIGGER))
+    return read_serving_table(spark, paths)
 
 
 def message_stream_scan(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:

@@ -69,3 +69,18 @@ def test_quarantine_splits_corrupt_messages(spark, sf_mid):
     side = speed_layer.corrupt_message_quarantine(spark, sf_mid)
     assert side.count() > 0
     assert side.where(F.col("value").startswith("{") & F.col("value").endswith("}")).count() <= side.count()
+
+
+def test_serving_table_reads_prune_to_the_look_back(spark, sf_small):
+    import datetime as dt
+
+    paths = StreamPaths.fresh(spark, "test-serving-table", "serving")
+    from skytrace.sources.tables import stream_table
+
+    drain(speed_layer.start_speed_layer(stream_table(spark, sf_small, "live_messages"), paths, REPLAY_TRIGGER))
+    everything = speed_layer.read_serving_table(spark, paths)
+    newest = everything.agg(F.max("processed_at")).first()[0].replace(tzinfo=dt.timezone.utc)
+    window = speed_layer.read_serving_table(spark, paths, newest, dt.timedelta(minutes=5))
+    assert window.count() == everything.count() > 0
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "processed_hour" in plan
