@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.functions.timeutil import utc_date
 from skytrace.operators.enrich import descent_alert, tag_geofence
 from skytrace.operators.sequence import DEFAULT_BUCKET_SECONDS, with_last_marker, with_previous
 from skytrace.settings import DEFAULT_DESCENT, EMERGENCY_SQUAWKS, MONITORED_BOX, Box, DescentRule
@@ -154,3 +155,28 @@ def dedupe_reports(df: DataFrame, key: str = "report_id") -> DataFrame:
     aggregation keeps a frequently repeated report cheap."""
     others = [c for c in df.columns if c != key]
     return df.groupBy(*others).agg(F.min(key).alias(key), F.count(F.lit(1)).alias("copies")).select(key, "copies")
+
+
+def airspace_dwell(
+    df: DataFrame, box: Box = MONITORED_BOX, max_gap_seconds: int = 300, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Time each aircraft spends inside ``box`` per UTC day: the sum of the
+    gaps between consecutive known positions that are both inside and at
+    most ``max_gap_seconds`` apart, credited to the day of the later one,
+    with the number of such pairs."""
+    tagged = (
+        tag_geofence(df.where(F.col("icao24").isNotNull()), box)
+        .where(F.col("in_vietnam").isNotNull())
+        .select("icao24", "poll_time", "report_id", "in_vietnam")
+    )
+    paired = with_previous(tagged, "icao24", ["poll_time", "report_id"], ["in_vietnam"], bucket_seconds=bucket_seconds)
+    seconds = _seconds_between("poll_time", "prev_poll_time")
+    inside = (
+        F.col("in_vietnam") & F.coalesce(F.col("prev_in_vietnam"), F.lit(False))
+        & (seconds > 0) & (seconds <= max_gap_seconds)
+    )
+    return (
+        paired.where(inside)
+        .groupBy(utc_date(F.col("poll_time")).alias("analysis_date"), "icao24")
+        .agg(F.sum(seconds).cast("long").alias("seconds_inside"), F.count(F.lit(1)).alias("pairs"))
+    )

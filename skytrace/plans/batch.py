@@ -337,3 +337,8 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position rows of all archived snapshots."""
     return archive.flatten_snapshots(_objects(spark, data_dir))
+
+
+def airspace_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each aircraft spends inside the monitored box per day."""
+    return tracks.airspace_dwell(_reports(spark, data_dir))
