@@ -175,8 +175,7 @@ def compact(objects: DataFrame, store: TableStore, day: dt.date | None = None) -
         laid_out.select(*COMPACT_SCHEMA.fieldNames()), "positions", ["folder_date", "folder_hour"],
         max_records_per_file=COMPACT_ROWS_PER_FILE,
     )
-    bad = archive.archive_quarantine(selected)
-    store.replace_partitions(bad.select(*QUARANTINE_SCHEMA.fieldNames()), "quarantine", ["folder_date"])
+    quarantine_archive(selected, store)
 
 
 def compact_archive(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -247,3 +246,20 @@ def message_publish(spark: SparkSession, data_dir: str, store: TableStore | None
     store = store or TableStore(spark, run_folder(spark, "topic"))
     landed_topic_write(topic_messages(captures.decode_states(read_table(spark, data_dir, "poll_captures"))), store)
     return store.read("topic", TOPIC_SCHEMA).select("poll_id", "state_index", "msg_key", "value")
+
+
+def quarantine_archive(objects: DataFrame, store: TableStore) -> None:
+    """Record unreadable objects in the ``quarantine`` side table, one
+    partition per folder date, replacing what earlier runs recorded for
+    those dates."""
+    bad = archive.archive_quarantine(objects)
+    store.replace_partitions(bad.select(*QUARANTINE_SCHEMA.fieldNames()), "quarantine", ["folder_date"])
+
+
+def archive_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Set unreadable archive objects aside in the side table and read it
+    back; readable objects are left to the readers unchanged."""
+    use_utc(spark)
+    store = store or TableStore(spark, run_folder(spark, "quarantine"))
+    quarantine_archive(read_table(spark, data_dir, "archive_objects"), store)
+    return store.read("quarantine", QUARANTINE_SCHEMA).select("object_key", "folder_date", "size_bytes", "last_modified")

@@ -122,22 +122,25 @@ def archive_manifest(objects: DataFrame) -> DataFrame:
 def decode_archive(objects: DataFrame) -> DataFrame:
     """Every non-null state element of every readable object, typed.
 
-    Positional vectors map slots in order (missing slots NULL, extra slots
-    ignored) and take the object's ``time``; records map fields by name and
-    take their own ``timestamp`` text read as UTC.  Text is kept as stored
-    and NULL ``icao24`` is kept.  Columns: ``object_key``, ``state_index``,
+    An array element is a positional vector: slots map in order (missing
+    slots NULL, extra slots ignored) and it takes the object's ``time``.
+    Any other element is read as a record: fields by name, with its own
+    ``timestamp`` text read as UTC.  Text is kept as stored and NULL
+    ``icao24`` is kept.  Columns: ``object_key``, ``state_index``,
     ``folder_date``, ``folder_hour``, ``snapshot_time`` and the 17 fields.
     """
     docs = with_document(objects).where(F.col("_states").isNotNull())
     elements = docs.select(
         "object_key",
-        "_positional",
         typed_field(F.col("_doc"), "time", "bigint").alias("_time"),
         F.posexplode("_states").alias("state_index", "_e"),
     ).where(~F.is_variant_null("_e"))
-    text = F.when(F.col("_positional"), vector_as_object_text(as_vector(F.col("_e")))).otherwise(F.to_json("_e"))
-    parsed = elements.select(
-        "object_key", "state_index", "_positional", "_time", F.from_json(text, MESSAGE_SCHEMA).alias("r")
+    vector = as_vector(F.col("_e"))
+    with_vector = elements.withColumn("_v", vector)
+    text = F.when(F.col("_v").isNotNull(), vector_as_object_text(F.col("_v"))).otherwise(F.to_json("_e"))
+    parsed = with_vector.select(
+        "object_key", "state_index", "_time", F.col("_v").isNotNull().alias("_positional"),
+        F.from_json(text, MESSAGE_SCHEMA).alias("r"),
     )
     snapshot = F.when(F.col("_positional"), F.timestamp_seconds(F.col("_time"))).otherwise(
         parse_iso_utc(F.col("r.timestamp"))

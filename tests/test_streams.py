@@ -84,3 +84,27 @@ def test_serving_table_reads_prune_to_the_look_back(spark, sf_small):
     assert window.count() == everything.count() > 0
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "processed_hour" in plan
+
+
+def test_window_counts_survive_a_restart(spark, sf_mid):
+    from skytrace.sources.tables import stream_table
+    from skytrace.streaming.runner import read_latest, update_to_log
+
+    staging = run_folder(spark, "test-window-input")
+    table = os.path.join(staging, "live_messages.parquet")
+    msgs = read_table(spark, sf_mid, "live_messages")
+    split = msgs.selectExpr("percentile_approx(kafka_ts, 0.5) AS t").first().t
+    paths = StreamPaths.fresh(spark, "test-window", "alerts")
+
+    def run():
+        counted = windows.alert_counts(stream_table(spark, staging, "live_messages"))
+        drain(update_to_log(counted, paths, REPLAY_TRIGGER))
+
+    msgs.where(F.col("kafka_ts") < split).write.parquet(table)
+    run()
+    msgs.where(F.col("kafka_ts") >= split).write.mode("append").parquet(table)
+    run()
+    run()
+    streamed = read_latest(spark, paths, windows.ALERT_COUNTS_SCHEMA, ["window_start"])
+    batch = windows.alert_counts(msgs)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
