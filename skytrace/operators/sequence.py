@@ -14,6 +14,11 @@ sequence into time buckets:
    and the row-level window runs per ``(aircraft, bucket)``.
 
 The result equals a single window over the whole sequence.
+
+Bucket summaries pick the last row with ``max_by`` over one exact
+``DECIMAL(38,0)`` ordering key (event time in microseconds, then the
+tie-break id), so they run as hash aggregates; a ``max`` over a struct
+would force a sort of every row before the shuffle.
 """
 
 from __future__ import annotations
@@ -32,10 +37,43 @@ _CARRY = "_seq_carry"
 _MARK = "_seq_mark"
 
 
+_KEY = "_seq_key"
+_KEY_TYPE = "decimal(38,0)"
+# The tie-break id is shifted into [0, 2^64) and placed below the time.
+_ID_OFFSET = 2**63
+_TIME_SHIFT = 10**20
+
+
 def _bucket(time_col: str, bucket_seconds: int) -> Column:
     return F.floor(F.unix_seconds(F.col(time_col)) / F.lit(bucket_seconds))
 
 
+def _const(value: int) -> Column:
+    return F.lit(str(value)).cast(_KEY_TYPE)
+
+
+def ordering_key(time_col: str, tiebreak: str | None = None) -> Column:
+    """One exact, orderable number for ``(time_col, tiebreak)``: the time in
+    microseconds, then a 64-bit id.  Ordering by it equals ordering by the
+    pair."""
+    micros = F.unix_micros(F.col(time_col)).cast(_KEY_TYPE)
+    if tiebreak is None:
+        return micros
+    shifted_id = F.col(tiebreak).cast(_KEY_TYPE) + _const(_ID_OFFSET)
+    return (micros * _const(_TIME_SHIFT) + shifted_id).cast(_KEY_TYPE)
+
+
+def key_time(key: Column) -> Column:
+    """The timestamp packed into an :func:`ordering_key` with a tie-break."""
+    return F.timestamp_micros(F.floor(key / _const(_TIME_SHIFT)).cast("long"))
+
+
+def key_tiebreak(key: Column) -> Column:
+    """The tie-break id packed into an :func:`ordering_key`."""
+    low = F.pmod(key, _const(_TIME_SHIFT))
+    return (low - _const(_ID_OFFSET)).cast("long")
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -48,12 +86,17 @@ def with_previous(
     values of the previous row of the same ``key`` in ``order`` (NULL on the
     first row).  ``order[0]`` must be a timestamp and ``order`` a total
     order within a key."""
+    if len(order) > 2:
+        raise ValueError("order is a timestamp and at most one tie-break column")
     fields = list(dict.fromkeys([*order, *carry]))
     rows = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds)).withColumn(
         _ROW, F.struct(*[F.col(c) for c in fields])
     )
 
-    last_per_bucket = rows.groupBy(key, _BUCKET).agg(F.max(_ROW).alias(_ROW))
+    summary = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds)).withColumn(_KEY, ordering_key(*order))
+    last_per_bucket = summary.groupBy(key, _BUCKET).agg(
+        F.struct(*[F.max_by(c, _KEY).alias(c) for c in fields]).alias(_ROW)
+    )
     carried = (
         last_per_bucket.withColumn(
             _CARRY, F.lag(_ROW).over(Window.partitionBy(key).orderBy(_BUCKET))
@@ -87,7 +130,8 @@ def with_last_marker(
 ) -> DataFrame:
     """Add ``out``: the latest non-NULL ``marker`` at or before each row of
     the same ``key`` in ``order``.  Markers must grow with the order (for
-    example the row's own order key), so the latest is also the greatest."""
+    example the row's own :func:`ordering_key`), so the latest is also the
+    greatest; use a number or timestamp so the summary hash-aggregates."""
     rows = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds))
 
     marks = rows.groupBy(key, _BUCKET).agg(F.max(marker).alias(_MARK))

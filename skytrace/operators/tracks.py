@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.timeutil import utc_date
 from skytrace.operators.enrich import descent_alert, tag_geofence
-from skytrace.operators.sequence import DEFAULT_BUCKET_SECONDS, with_last_marker, with_previous
+from skytrace.operators.sequence import (
+    DEFAULT_BUCKET_SECONDS,
+    key_tiebreak,
+    key_time,
+    ordering_key,
+    with_last_marker,
+    with_previous,
+)
 from skytrace.settings import DEFAULT_DESCENT, EMERGENCY_SQUAWKS, MONITORED_BOX, Box, DescentRule
 
 
@@ -109,7 +116,7 @@ def descent_episodes(
         & (_seconds_between("poll_time", "prev_poll_time") <= max_gap_seconds)
     )
     start = F.col("_alert") & ~F.coalesce(continues, F.lit(False))
-    marked = paired.withColumn("_start", F.when(start, F.struct("poll_time", "report_id"))).drop(
+    marked = paired.withColumn("_start", F.when(start, ordering_key("poll_time", "report_id"))).drop(
         "prev_poll_time", "prev_report_id", "prev__alert"
     )
     episodes = with_last_marker(marked, "icao24", ["poll_time", "report_id"], "_start", "episode", bucket_seconds)
@@ -123,9 +130,9 @@ def descent_episodes(
             F.min("baro_altitude").alias("min_altitude"),
         )
         .select(
-            F.col("episode.report_id").alias("first_report_id"),
+            key_tiebreak(F.col("episode")).alias("first_report_id"),
             "icao24",
-            F.col("episode.poll_time").alias("episode_start"),
+            key_time(F.col("episode")).alias("episode_start"),
             "episode_end", "reports", "max_descent_rate", "min_altitude",
         )
     )
