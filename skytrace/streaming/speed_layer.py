@@ -20,9 +20,10 @@ from skytrace.operators.enrich import next_trigger, serving_rows
 from skytrace.functions.timeutil import ts_literal
 from skytrace.schemas import LIVE_MESSAGES, SERVING_COLUMNS
 from skytrace.session import use_utc
-from skytrace.sources.messages import distinct_messages, is_corrupt, parse_messages, with_event_time
+from skytrace.sources.messages import distinct_messages, is_corrupt, kafka_messages, parse_messages, with_event_time
 from skytrace.sources.tables import stream_table
 from skytrace.streaming.runner import (
+    PRODUCTION_TRIGGER,
     REPLAY_TRIGGER,
     StreamPaths,
     append_to_files,
@@ -33,11 +34,19 @@ from skytrace.streaming.runner import (
 MESSAGE_KEYS = ("kafka_partition", "kafka_offset")
 
 
-def serving_stream(messages: DataFrame, processed_at: Column | None = None, drop_corrupt: bool = False) -> DataFrame:
+def serving_stream(
+    messages: DataFrame,
+    processed_at: Column | None = None,
+    drop_corrupt: bool = False,
+    deduplicate: bool = True,
+) -> DataFrame:
     """Serving rows of a message stream (or batch): message id, the
     fourteen serving columns.  With ``drop_corrupt`` messages that are not
-    JSON objects are left out (route them with :func:`corrupt_messages`)."""
-    msgs = distinct_messages(messages)
+    JSON objects are left out (route them with :func:`corrupt_messages`).
+    ``deduplicate`` removes replayed offsets of a landed copy of the topic;
+    the Kafka source never repeats an offset, and without it the job is one
+    stage with no shuffle and no state."""
+    msgs = distinct_messages(messages) if deduplicate else messages
     if drop_corrupt:
         msgs = msgs.where(~is_corrupt())
     parsed = with_event_time(parse_messages(msgs))
@@ -88,14 +97,33 @@ def _hour_label(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd-HH")
 
 
-def start_speed_layer(messages: DataFrame, paths: StreamPaths, trigger: dict | None = None):
+def start_speed_layer(
+    messages: DataFrame, paths: StreamPaths, trigger: dict | None = None, deduplicate: bool = True
+):
     """Start the real-time job on a message stream (Kafka or landed files):
     serving rows appended to the Parquet serving table, partitioned by
     processing hour, every 30 seconds by default."""
-    rows = serving_stream(messages).withColumn(PROCESSED_HOUR, _hour_label(F.col("processed_at")))
+    rows = serving_stream(messages, deduplicate=deduplicate).withColumn(
+        PROCESSED_HOUR, _hour_label(F.col("processed_at"))
+    )
     return append_to_files(rows, paths, trigger, partition_by=(PROCESSED_HOUR,), query_name="speed_layer")
 
 
+def run_from_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    root: str,
+    max_offsets_per_trigger: int | None = None,
+):
+    """The production real-time job: subscribe to the live topic, append
+    serving rows every 30 seconds under ``root`` (shared storage; output and
+    checkpoint live side by side) and return the running query."""
+    use_utc(spark)
+    messages = kafka_messages(spark, bootstrap_servers, topic, max_offsets_per_trigger=max_offsets_per_trigger)
+    return start_speed_layer(messages, StreamPaths.under(root, "serving"), PRODUCTION_TRIGGER, deduplicate=False)
+
+
 def read_serving_table(
     spark: SparkSession, paths: StreamPaths, as_of: dt.datetime | None = None, lookback: dt.timedelta | None = None
 ) -> DataFrame:

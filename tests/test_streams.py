@@ -108,3 +108,14 @@ def test_window_counts_survive_a_restart(spark, sf_mid):
     streamed = read_latest(spark, paths, windows.ALERT_COUNTS_SCHEMA, ["window_start"])
     batch = windows.alert_counts(msgs)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_real_time_path_without_replays_is_one_stage(spark, sf_small):
+    from skytrace.sources.tables import stream_table
+
+    rows = speed_layer.serving_stream(stream_table(spark, sf_small, "live_messages"), deduplicate=False)
+    plan = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.SimpleMode$.MODULE$
+    )
+    assert "Exchange" not in plan and "StateStore" not in plan
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
