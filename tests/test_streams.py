@@ -114,8 +114,12 @@ def test_real_time_path_without_replays_is_one_stage(spark, sf_small):
     from skytrace.sources.tables import stream_table
 
     rows = speed_layer.serving_stream(stream_table(spark, sf_small, "live_messages"), deduplicate=False)
-    plan = rows._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.SimpleMode$.MODULE$
-    )
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rows.explain()
+    plan = out.getvalue()
     assert "Exchange" not in plan and "StateStore" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
