@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.functions.timeutil import ts_literal, utc_hour_start
-from skytrace.sources.messages import MESSAGE_ID, parse_messages, with_event_time
+from skytrace.sources.messages import distinct_messages, parse_messages, with_event_time
 
 
 def topic_freshness(messages: DataFrame, as_of: dt.datetime, silence: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
@@ -33,7 +33,7 @@ def topic_freshness(messages: DataFrame, as_of: dt.datetime, silence: dt.timedel
 
 def speed_hourly_counts(messages: DataFrame) -> DataFrame:
     """Distinct messages per UTC hour of their event time."""
-    timed = with_event_time(parse_messages(messages.dropDuplicates(MESSAGE_ID), keep=()))
+    timed = with_event_time(parse_messages(distinct_messages(messages), keep=()))
     return (
         timed.where(F.col("event_time").isNotNull())
         .groupBy(utc_hour_start(F.col("event_time")).alias("hour_start"))

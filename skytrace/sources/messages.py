@@ -62,7 +62,10 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
         return messages.withWatermark("kafka_ts", REPLAY_HORIZON).dropDuplicates(
             [*MESSAGE_ID, "kafka_ts"]
         )
-    return messages.dropDuplicates(MESSAGE_ID)
+    # A replay repeats the whole row, so a distinct over all columns keeps
+    # one copy per id; unlike a key-only dropDuplicates (which keeps first()
+    # of the text columns) it runs as a hash aggregate with no buffers.
+    return messages.distinct()
 
 
 def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
