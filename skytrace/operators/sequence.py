@@ -5,13 +5,16 @@ to one task.  The feed has an address shared by many ground vehicles that
 carries a large share of all rows, so these helpers split each aircraft's
 sequence into time buckets:
 
-1. the bucket-level summary (last row, or last marker, of each bucket) is
+1. the row-level window runs per ``(aircraft, bucket)`` -- the one full
+   shuffle;
+2. the bucket-level summary (last row, or last marker, of each bucket) is
    built with a partially aggregated ``groupBy``, one row per aircraft and
-   bucket;
-2. a window over that small table carries the summary of earlier buckets
-   forward (its partitions hold at most ``span / bucket_seconds`` rows);
-3. the carried value is unioned into its bucket as a synthetic first row,
-   and the row-level window runs per ``(aircraft, bucket)``.
+   bucket, and a window over that small table carries the summary of
+   earlier buckets forward (its partitions hold at most
+   ``span / bucket_seconds`` rows);
+3. the carried value is joined onto the rows by ``(aircraft, bucket)``;
+   the rows keep their partitioning, so only the small side moves, and a
+   following step on the same buckets needs no new shuffle of the rows.
 
 The result equals a single window over the whole sequence.
 
@@ -30,9 +33,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 900
 
-_BUCKET = "_seq_bucket"
+# Name of the time-bucket column the helpers partition by.
+BUCKET = "_seq_bucket"
 _ROW = "_seq_row"
-_REAL = "_seq_real"
 _CARRY = "_seq_carry"
 _MARK = "_seq_mark"
 
@@ -74,6 +77,12 @@ def key_tiebreak(key: Column) -> Column:
     return (low - _const(_ID_OFFSET)).cast("long")
 
 
+def _with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
+    if BUCKET in df.columns:
+        return df
+    return df.withColumn(BUCKET, _bucket(time_col, bucket_seconds))
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -81,43 +90,34 @@ def with_previous(
     carry: Sequence[str] = (),
     prefix: str = "prev_",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for every column in ``order`` and ``carry``: the
     values of the previous row of the same ``key`` in ``order`` (NULL on the
-    first row).  ``order[0]`` must be a timestamp and ``order`` a total
-    order within a key."""
+    first row).  ``order`` is a timestamp and at most one tie-break column,
+    and must be a total order within a key.  With ``keep_bucket`` the
+    bucket column (:data:`BUCKET`) stays, so a following step on the same
+    buckets reuses the partitioning."""
     if len(order) > 2:
         raise ValueError("order is a timestamp and at most one tie-break column")
     fields = list(dict.fromkeys([*order, *carry]))
-    rows = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds)).withColumn(
-        _ROW, F.struct(*[F.col(c) for c in fields])
-    )
+    rows = _with_bucket(df, order[0], bucket_seconds)
 
-    summary = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds)).withColumn(_KEY, ordering_key(*order))
-    last_per_bucket = summary.groupBy(key, _BUCKET).agg(
-        F.struct(*[F.max_by(c, _KEY).alias(c) for c in fields]).alias(_ROW)
-    )
-    carried = (
-        last_per_bucket.withColumn(
-            _CARRY, F.lag(_ROW).over(Window.partitionBy(key).orderBy(_BUCKET))
-        )
-        .where(F.col(_CARRY).isNotNull())
-        .select(key, _BUCKET, F.col(_CARRY).alias(_ROW), F.lit(False).alias(_REAL))
-    )
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c) for c in order])
+    paired = rows.withColumn(_ROW, F.lag(F.struct(*[F.col(c) for c in fields])).over(in_bucket))
 
-    payload = [c for c in df.columns if c != key]
-    real = rows.select(key, _BUCKET, _ROW, F.lit(True).alias(_REAL), *payload)
-    synthetic = carried
-    for c in payload:
-        synthetic = synthetic.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    both = real.unionByName(synthetic)
-
-    w = Window.partitionBy(key, _BUCKET).orderBy(F.col(_REAL), F.col(_ROW))
-    prev = F.lag(_ROW).over(w)
-    out = both.withColumn(_CARRY, prev).where(F.col(_REAL))
-    return out.select(
-        *df.columns, *[F.col(_CARRY)[c].alias(prefix + c) for c in fields]
+    last_per_bucket = (
+        rows.withColumn(_KEY, ordering_key(*order))
+        .groupBy(key, BUCKET)
+        .agg(F.struct(*[F.max_by(c, _KEY).alias(c) for c in fields]).alias(_CARRY))
+    )
+    carried = last_per_bucket.select(
+        key, BUCKET, F.lag(_CARRY).over(Window.partitionBy(key).orderBy(BUCKET)).alias(_CARRY)
     )
+    joined = paired.join(carried, [key, BUCKET], "left")
+    prev = F.coalesce(F.col(_ROW), F.col(_CARRY))
+    kept = [*df.columns, *([BUCKET] if keep_bucket and BUCKET not in df.columns else [])]
+    return joined.select(*kept, *[prev[c].alias(prefix + c) for c in fields])
 
 
 def with_last_marker(
@@ -131,31 +131,21 @@ def with_last_marker(
     """Add ``out``: the latest non-NULL ``marker`` at or before each row of
     the same ``key`` in ``order``.  Markers must grow with the order (for
     example the row's own :func:`ordering_key`), so the latest is also the
-    greatest; use a number or timestamp so the summary hash-aggregates."""
-    rows = df.withColumn(_BUCKET, _bucket(order[0], bucket_seconds))
-
-    marks = rows.groupBy(key, _BUCKET).agg(F.max(marker).alias(_MARK))
-    before = Window.partitionBy(key).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marks.withColumn(_CARRY, F.max(_MARK).over(before))
-        .where(F.col(_CARRY).isNotNull())
-        .select(key, _BUCKET, F.col(_CARRY).alias(marker), F.lit(False).alias(_REAL))
-    )
-
-    payload = [c for c in df.columns if c not in (key, marker)]
-    real = rows.select(key, _BUCKET, marker, F.lit(True).alias(_REAL), *payload)
-    synthetic = carried
-    for c in payload:
-        synthetic = synthetic.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    both = real.unionByName(synthetic)
+    greatest; use a number or timestamp so the summary hash-aggregates.
+    Rows that already carry :data:`BUCKET` keep their partitioning."""
+    rows = _with_bucket(df, order[0], bucket_seconds)
 
-    w = (
-        Window.partitionBy(key, _BUCKET)
-        .orderBy(F.col(_REAL), *[F.col(c) for c in order])
+    running_window = (
+        Window.partitionBy(key, BUCKET)
+        .orderBy(*[F.col(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        both.withColumn(out, F.max(marker).over(w))
-        .where(F.col(_REAL))
-        .select(*df.columns, out)
-    )
+    running = rows.withColumn(out, F.max(marker).over(running_window))
+
+    marks = rows.groupBy(key, BUCKET).agg(F.max(marker).alias(_MARK))
+    before = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = marks.select(key, BUCKET, F.max(_MARK).over(before).alias(_CARRY))
+
+    joined = running.join(carried, [key, BUCKET], "left")
+    kept = [c for c in df.columns if c != BUCKET]
+    return joined.select(*kept, F.coalesce(F.col(out), F.col(_CARRY)).alias(out))

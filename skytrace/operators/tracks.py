@@ -54,7 +54,7 @@ def flight_sessions(df: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     """Split each aircraft's reports into flights: a new flight starts at
     its first report and after every silence longer than ``gap_seconds``."""
     rows = df.where(F.col("icao24").isNotNull()).select("icao24", "poll_time", "report_id", "baro_altitude")
-    paired = with_previous(rows, "icao24", ["poll_time", "report_id"], bucket_seconds=bucket_seconds)
+    paired = with_previous(rows, "icao24", ["poll_time", "report_id"], bucket_seconds=bucket_seconds, keep_bucket=True)
     starts = F.col("prev_poll_time").isNull() | (_seconds_between("poll_time", "prev_poll_time") > gap_seconds)
     marked = paired.withColumn("_start", F.when(starts, F.col("poll_time"))).drop("prev_poll_time", "prev_report_id")
     sessions = with_last_marker(marked, "icao24", ["poll_time", "report_id"], "_start", "flight_start", bucket_seconds)
@@ -110,7 +110,9 @@ def descent_episodes(
         .withColumn("_alert", F.coalesce(F.col("descent_alert"), F.lit(False)))
         .select("icao24", "poll_time", "report_id", "_alert", "descent_rate", "baro_altitude")
     )
-    paired = with_previous(rows, "icao24", ["poll_time", "report_id"], ["_alert"], bucket_seconds=bucket_seconds)
+    paired = with_previous(
+        rows, "icao24", ["poll_time", "report_id"], ["_alert"], bucket_seconds=bucket_seconds, keep_bucket=True
+    )
     continues = (
         F.coalesce(F.col("prev__alert"), F.lit(False))
         & (_seconds_between("poll_time", "prev_poll_time") <= max_gap_seconds)
