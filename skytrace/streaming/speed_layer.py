@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from skytrace.operators.enrich import next_trigger, serving_rows
 from skytrace.functions.timeutil import ts_literal
-from skytrace.schemas import LIVE_MESSAGES, SERVING_COLUMNS
+from skytrace.schemas import LIVE_MESSAGES
 from skytrace.session import use_utc
 from skytrace.sources.messages import distinct_messages, is_corrupt, kafka_messages, parse_messages, with_event_time
 from skytrace.sources.tables import stream_table

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -126,3 +125,21 @@ def test_archive_files_by_day(spark, tmp_path):
         "node00/2026/03/15/00/flights_0000.json", "node01/2026/03/15/23/flights_5959.json"]
     assert archive.flatten_snapshots(day).count() == 2
     assert archive.read_archive_files(spark, str(tmp_path), dt.date(2026, 3, 17)).count() == 0
+
+
+def test_record_envelopes_parse_back_to_the_decoded_states(spark, sf_mid):
+    from skytrace.plans.archive_jobs import record_envelopes
+    from skytrace.schemas import STATE_FIELD_NAMES
+
+    polls = read_table(spark, sf_mid, "poll_captures")
+    envelopes = record_envelopes(polls).select(
+        F.concat(F.lit("n/"), F.col("object_key")).alias("object_key"),
+        F.lit(0).cast("long").alias("size_bytes"), F.col("fetched_at").alias("last_modified"), "body", "poll_id",
+    )
+    decoded = archive.decode_archive(envelopes.drop("poll_id")).join(
+        envelopes.select("object_key", "poll_id"), "object_key"
+    )
+    back = decoded.select("poll_id", "state_index", F.col("snapshot_time").alias("timestamp"), *STATE_FIELD_NAMES)
+    want = captures.decode_states(polls).select("poll_id", "state_index", "timestamp", *STATE_FIELD_NAMES)
+    assert want.count() > 0
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from skytrace.operators import enrich
 from skytrace.session import run_folder
 from skytrace.sources.tables import read_table
 from skytrace.streaming import speed_layer, tracks, windows
