@@ -58,3 +58,23 @@ def test_page_without_table(spark):
     df = spark.createDataFrame([("<html><script>notice</script></html>",), (None,)], "html string")
     sizes = [r.n for r in df.select(F.size(kept_page_rows(F.col("html"))).alias("n")).collect()]
     assert sizes[0] == 0 and sizes[1] in (None, -1)
+
+
+def test_normalize_callsign_matches_python_strip(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    text = st.text(alphabet=st.sampled_from(spaces + list("AB1 ​-")), max_size=12)
+
+    every_space = [f"{c}X{c}" for c in spaces] + spaces
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(text, min_size=300, max_size=300))
+    def check(values):
+        values = values + every_space
+        df = spark.createDataFrame([(v,) for v in values], "c string")
+        got = [r.n for r in df.select(normalize_callsign(F.col("c")).alias("n")).collect()]
+        assert got == [v.strip() or None for v in values]
+
+    check()
