@@ -204,3 +204,20 @@ def average_density_weekly(df: DataFrame, time_col: str = "poll_time") -> DataFr
         F.col("period").alias("week_start"), F.col("grp").alias("origin_country"),
         "aircraft_polls", "polls", "avg_aircraft",
     )
+
+
+def grid_density(df: DataFrame, cell_degrees: float = 1.0, time_col: str = "poll_time") -> DataFrame:
+    """Traffic heat map: per UTC date, hour and map cell of ``cell_degrees``
+    (south-west corner), the reports and distinct aircraft seen there.
+    Rows without an aircraft or a position are ignored."""
+    positioned = _dated(df, time_col).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    cells = positioned.select(
+        "analysis_date",
+        utc_hour(F.col(time_col)).alias("hour"),
+        (F.floor(F.col("latitude") / F.lit(cell_degrees)) * F.lit(cell_degrees)).alias("cell_lat"),
+        (F.floor(F.col("longitude") / F.lit(cell_degrees)) * F.lit(cell_degrees)).alias("cell_lon"),
+        "icao24",
+    )
+    return cells.groupBy("analysis_date", "hour", "cell_lat", "cell_lon").agg(
+        F.count(F.lit(1)).alias("reports"), F.count_distinct("icao24").alias("aircraft")
+    )

@@ -342,3 +342,9 @@ def flatten_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def airspace_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time each aircraft spends inside the monitored box per day."""
     return tracks.airspace_dwell(_reports(spark, data_dir))
+
+
+def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly reports and distinct aircraft per one-degree map cell."""
+    df = _reports(spark, data_dir).select("poll_time", "icao24", "latitude", "longitude")
+    return reports.grid_density(df)
