@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a skytrace job.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--data-dir", required=True, help="folder holding the landed tables")
-    parser.add_argument("--output", help="write the result here as Parquet (overwrites)")
+    parser.add_argument("--output", help="write the result here as Parquet (must not exist yet)")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="nightly run date (default: yesterday, UTC)")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat, help="live-view instant, ISO-8601 with offset")
     args = parser.parse_args(argv)
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     result = fn(spark, args.data_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(20, truncate=False)
 

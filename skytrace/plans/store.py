@@ -1,10 +1,12 @@
 """Idempotent table stores on shared storage.
 
-A store is a folder of Parquet tables.  Each table is partitioned by its
-key columns (a run date, a folder date and hour, ...) and written with
-dynamic partition overwrite, so a rerun replaces exactly the partitions it
-produces and leaves every other partition untouched.  Writing an empty
-DataFrame replaces nothing.
+A store is a folder of Parquet tables owned by the jobs that write it.
+Each table is partitioned by its key columns (a run date, a folder date and
+hour, ...) and written with dynamic partition overwrite, so a rerun
+replaces exactly the partitions it produces -- written by earlier runs of
+the same job -- and leaves every other partition untouched.  Writing an
+empty DataFrame replaces nothing.  Point a store only at a folder kept for
+these jobs.
 """
 
 from __future__ import annotations

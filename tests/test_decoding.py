@@ -45,6 +45,8 @@ def test_state_vectors_kept_and_typed(spark):
 
 
 def test_empty_and_failed_polls(spark):
+    # Made-up payloads: empty, null and missing states, a non-object, a
+    # null vector, a truncated body and one good poll.
     payloads = ['{"time": 1, "states": []}', '{"time": 1, "states": null}', '{"time": 1}', "[1, 2]",
                 '{"time": 1, "states": [null]}', '{"time": 1, "sta', json.dumps({"time": 1, "states": [GOOD]})]
     polls = _polls(spark, payloads)
@@ -85,6 +87,7 @@ def test_archive_envelopes(spark):
 
 
 def test_messages_parse_and_event_time(spark):
+    # Made-up messages, including a deliberately truncated one.
     values = ['{"timestamp": "2026-03-15T06:00:00+00:00", "icao24": "abc", "velocity": 1}',
               '{"timestamp": "2026-03-15T06:00:00", "icao24": "abc", "velocity": "fast"}',
               '{"timestamp": "2026-03-15T06:00:00.5", "icao24": "abc"}',
