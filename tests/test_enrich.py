@@ -83,3 +83,28 @@ def test_serving_rows_stamp_next_trigger(spark):
     ).select("report_id", F.to_timestamp("t").alias("poll_time"))
     got = {r.report_id: r.s for r in df.select("report_id", enrich.next_trigger(F.col("poll_time")).alias("s")).collect()}
     assert [got[i].strftime("%H:%M:%S") for i in (1, 2, 3)] == ["06:00:00", "06:00:30", "06:00:30"]
+
+
+def test_marker_labels_round_half_to_even(spark):
+    from skytrace.operators.live import map_markers
+    from skytrace.settings import LiveView, utc
+
+    as_of = utc(2026, 3, 15, 6)
+    rows = [
+        (1, "VJC1  ", 2.5, True, 21.0, 105.0),
+        (2, None, 3.5, None, 21.0, 105.0),
+        (3, "X", None, False, 21.0, 105.0),
+        (4, "Y", 1.0, True, None, 105.0),
+        (5, "Z", 1.0, True, float("nan"), 105.0),
+    ]
+    df = spark.createDataFrame(
+        [(i, cs, alt, alert, lat, lon, as_of.replace(tzinfo=None)) for i, cs, alt, alert, lat, lon in rows],
+        "report_id long, callsign string, altitude double, descent_alert boolean, latitude double, "
+        "longitude double, processed_at timestamp",
+    )
+    for col, dtype in [("timestamp", "timestamp"), ("icao24", "string"), ("origin_country", "string"),
+                       ("velocity", "double"), ("vertical_rate", "double"), ("in_vietnam", "boolean"),
+                       ("is_descending", "boolean"), ("descent_rate", "double")]:
+        df = df.withColumn(col, F.lit(None).cast(dtype))
+    got = {r.report_id: (r.colour, r.label) for r in map_markers(df, LiveView(as_of=as_of)).collect()}
+    assert got == {1: ("red", "VJC1   - Alt: 2m"), 2: ("blue", "N/A - Alt: 4m"), 3: ("blue", "X - Alt: 0m")}

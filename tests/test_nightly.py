@@ -50,3 +50,22 @@ def test_rows_near_midnight_stay_under_their_folder(spark, sf_mid):
 def test_report_sink_reruns_leave_no_duplicates(spark, sf_mid):
     stored = nightly.report_sink(spark, sf_mid)
     assert stored.count() == stored.select("run_date", "origin_country").distinct().count()
+
+
+def test_compaction_reruns_change_nothing(spark, sf_mid):
+    from skytrace.plans import archive_jobs
+
+    store = _store(spark)
+    objects = read_table(spark, sf_mid, "archive_objects")
+    archive_jobs.compact(objects, store)
+    first = store.read("positions", archive_jobs.COMPACT_SCHEMA)
+    snapshot = spark.createDataFrame(first.collect(), archive_jobs.COMPACT_SCHEMA)
+    archive_jobs.compact(objects, store, day=dt.date(2026, 3, 15))
+    archive_jobs.compact(objects, store)
+    again = store.read("positions", archive_jobs.COMPACT_SCHEMA)
+    assert snapshot.count() > 0
+    assert again.exceptAll(snapshot).count() == 0 and snapshot.exceptAll(again).count() == 0
+    # Folder pruning: a day's read touches only that day's partitions.
+    day = again.where(F.col("folder_date") == dt.date(2026, 3, 15))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "folder_date" in plan
