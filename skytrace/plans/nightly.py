@@ -26,7 +26,7 @@ from skytrace.functions.timeutil import utc_date
 from skytrace.operators import reports
 from skytrace.plans import replay
 from skytrace.plans.store import TableStore
-from skytrace.session import run_folder, use_utc
+from skytrace.session import remove_own_folder, run_folder, use_utc
 from skytrace.sources import archive
 from skytrace.sources.tables import read_table
 
@@ -82,7 +82,6 @@ def run_nightly(
     objects: DataFrame,
     run_dates: Iterable[dt.date],
     store: TableStore,
-    staging_root: str,
 ) -> NightlyRun:
     """Build and store the country and hourly reports of each run date from
     the objects of its folders.  Unreadable objects are counted, not fatal;
@@ -99,6 +98,7 @@ def run_nightly(
     positions = archive.flatten_snapshots(observed).withColumn(
         "run_date", archive.folder_date(F.col("object_key"))
     )
+    staging_root = run_folder(spark, "nightly-staging")
     staged_path = posixpath.join(staging_root, "positions")
     positions.select("run_date", "timestamp", "icao24", "origin_country").write.mode("overwrite").parquet(staged_path)
     counts = seen.get
@@ -109,6 +109,7 @@ def run_nightly(
     density = reports.hourly_density(by_run, keys=("run_date",))
     store.replace_partitions(country.select(*COUNTRY_REPORT.fieldNames()), COUNTRY_TABLE, ["run_date"])
     store.replace_partitions(density.select(*DENSITY_REPORT.fieldNames()), DENSITY_TABLE, ["run_date"])
+    remove_own_folder(spark, staging_root)
     run = NightlyRun(dates, int(counts.get("objects", 0)), int(counts.get("unreadable", 0)))
     if run.unreadable:
         log.warning("nightly run %s: %d of %d objects unreadable", dates, run.unreadable, run.objects)
@@ -145,7 +146,7 @@ def daily_batch_reports(
     report."""
     store = store or nightly_store(spark)
     objects = read_table(spark, data_dir, "archive_objects")
-    run_nightly(spark, objects, [run_date], store, run_folder(spark, "nightly-staging"))
+    run_nightly(spark, objects, [run_date], store)
     return read_country_report(store, [run_date])
 
 
@@ -163,7 +164,7 @@ def daily_backfill(
     store = store or nightly_store(spark)
     objects = read_table(spark, data_dir, "archive_objects")
     dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    run_nightly(spark, objects, dates, store, run_folder(spark, "nightly-staging"))
+    run_nightly(spark, objects, dates, store)
     return read_density_report(store, dates)
 
 

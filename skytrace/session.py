@@ -40,3 +40,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return posixpath.join(checkpoint_root(spark), "skytrace", job, uuid.uuid4().hex)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder a job created under the checkpoint root in the same
+    run (staging data it no longer needs).  Paths outside the root are
+    refused."""
+    root = checkpoint_root(spark)
+    if not path.startswith(root + "/skytrace/"):
+        raise ValueError(f"not a run folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

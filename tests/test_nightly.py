@@ -20,9 +20,9 @@ def test_reruns_and_order_do_not_matter(spark, sf_mid):
     objects = read_table(spark, sf_mid, "archive_objects")
     days = [dt.date(2026, 3, 14), dt.date(2026, 3, 15), dt.date(2026, 3, 16)]
     one_pass, shuffled = _store(spark), _store(spark)
-    nightly.run_nightly(spark, objects, days, one_pass, run_folder(spark, "test-staging"))
+    nightly.run_nightly(spark, objects, days, one_pass)
     for day in [days[2], days[0], days[1], days[0]]:
-        nightly.run_nightly(spark, objects, [day], shuffled, run_folder(spark, "test-staging"))
+        nightly.run_nightly(spark, objects, [day], shuffled)
     for reader in (nightly.read_country_report, nightly.read_density_report):
         a, b = reader(one_pass), reader(shuffled)
         assert a.count() > 0
@@ -32,9 +32,9 @@ def test_reruns_and_order_do_not_matter(spark, sf_mid):
 def test_empty_day_writes_nothing(spark, sf_mid):
     store = _store(spark)
     objects = read_table(spark, sf_mid, "archive_objects")
-    nightly.run_nightly(spark, objects, [dt.date(2026, 3, 15)], store, run_folder(spark, "test-staging"))
+    nightly.run_nightly(spark, objects, [dt.date(2026, 3, 15)], store)
     before = nightly.read_country_report(store).count()
-    run = nightly.run_nightly(spark, objects, [dt.date(2030, 1, 1)], store, run_folder(spark, "test-staging"))
+    run = nightly.run_nightly(spark, objects, [dt.date(2030, 1, 1)], store)
     assert run.objects == 0
     assert nightly.read_country_report(store).count() == before
 
@@ -42,7 +42,7 @@ def test_empty_day_writes_nothing(spark, sf_mid):
 def test_rows_near_midnight_stay_under_their_folder(spark, sf_mid):
     store = _store(spark)
     objects = read_table(spark, sf_mid, "archive_objects")
-    nightly.run_nightly(spark, objects, [dt.date(2026, 3, 15)], store, run_folder(spark, "test-staging"))
+    nightly.run_nightly(spark, objects, [dt.date(2026, 3, 15)], store)
     report = nightly.read_country_report(store)
     assert report.where(F.col("run_date") != dt.date(2026, 3, 15)).count() == 0
 
