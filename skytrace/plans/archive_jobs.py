@@ -263,3 +263,10 @@ def archive_quarantine(spark: SparkSession, data_dir: str, store: TableStore | N
     store = store or TableStore(spark, run_folder(spark, "quarantine"))
     quarantine_archive(read_table(spark, data_dir, "archive_objects"), store)
     return store.read("quarantine", QUARANTINE_SCHEMA).select("object_key", "folder_date", "size_bytes", "last_modified")
+
+
+def compact_files(spark: SparkSession, archive_root: str, day: dt.date, store_root: str) -> None:
+    """Compact one day's archive files into the columnar table at
+    ``store_root``, replacing that day's partitions only."""
+    use_utc(spark)
+    compact(archive.read_archive_files(spark, archive_root, day), TableStore(spark, store_root), day)

@@ -182,3 +182,11 @@ def report_sink(spark: SparkSession, data_dir: str, store: TableStore | None = N
         store.replace_partitions(country.select(*COUNTRY_REPORT.fieldNames()), COUNTRY_TABLE, ["run_date"])
         store.replace_partitions(density.select(*DENSITY_REPORT.fieldNames()), DENSITY_TABLE, ["run_date"])
     return read_country_report(store).select("run_date", "origin_country", "unique_flights", "total_positions")
+
+
+def nightly_from_files(spark: SparkSession, archive_root: str, run_date: dt.date, store_root: str) -> NightlyRun:
+    """The nightly run over the archive's files: only ``run_date``'s folders
+    are listed and read (a missing folder stores nothing), and the reports
+    go to the store at ``store_root``."""
+    objects = archive.read_archive_files(spark, archive_root, run_date)
+    return run_nightly(spark, objects, [run_date], TableStore(spark, store_root))

@@ -69,3 +69,35 @@ def test_compaction_reruns_change_nothing(spark, sf_mid):
     day = again.where(F.col("folder_date") == dt.date(2026, 3, 15))
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "folder_date" in plan
+
+
+def test_nightly_and_compaction_from_archive_files(spark, tmp_path):
+    import json
+
+    from skytrace.plans import archive_jobs
+
+    vector = ["880001", "VJC101  ", "N", 1773532799, 1773532800, 105.8, 21.2, 3000.0, False,
+              180.5, 90.0, -8.0, None, 3025.0, "0012", False, 0]
+    # Made-up archive files: a positional poll just before midnight stored
+    # in the next day's folder, a records poll and a truncated upload.
+    files = {
+        "node00/2026/03/15/00/flights_0005.json": json.dumps({"time": 1773532799, "states": [vector]}),
+        "node01/2026/03/15/06/flights_0000.json": json.dumps(
+            {"states": [{"timestamp": "2026-03-15T06:00:00+00:00", "icao24": "abc", "origin_country": "N"}]}),
+        "node01/2026/03/15/07/flights_0000.json": '{"states": [["x"',
+    }
+    for key, body in files.items():
+        path = tmp_path / "archive" / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    store_root = run_folder(spark, "test-file-reports")
+    run = nightly.nightly_from_files(spark, str(tmp_path / "archive"), dt.date(2026, 3, 15), store_root)
+    assert (run.objects, run.unreadable) == (3, 1)
+    report = {(r.analysis_date, r.origin_country): r.total_positions
+              for r in nightly.read_country_report(TableStore(spark, store_root)).collect()}
+    assert report == {(dt.date(2026, 3, 14), "N"): 1, (dt.date(2026, 3, 15), "N"): 1}
+    compacted = run_folder(spark, "test-file-compaction")
+    archive_jobs.compact_files(spark, str(tmp_path / "archive"), dt.date(2026, 3, 15), compacted)
+    store = TableStore(spark, compacted)
+    assert store.read("positions", archive_jobs.COMPACT_SCHEMA).count() == 2
+    assert store.read("quarantine", archive_jobs.QUARANTINE_SCHEMA).count() == 1
