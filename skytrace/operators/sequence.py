@@ -38,8 +38,6 @@ BUCKET = "_seq_bucket"
 _ROW = "_seq_row"
 _CARRY = "_seq_carry"
 _MARK = "_seq_mark"
-
-
 _KEY = "_seq_key"
 _KEY_TYPE = "decimal(38,0)"
 # The tie-break id is shifted into [0, 2^64) and placed below the time.

@@ -15,6 +15,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -93,39 +94,52 @@ LATENESS_MS = 3 * 3600 * 1000
 MAX_GAP_SECONDS = 300
 
 
+def _micros(values: pd.Series) -> np.ndarray:
+    """Timestamps as int64 microseconds since the epoch (UTC)."""
+    if getattr(values.dt, "tz", None) is not None:
+        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
+    return values.astype("datetime64[us]").astype("int64").to_numpy()
+
+
 def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One aircraft's new messages against its kept last report, vectorized
-    over the group: messages not newer than the state get NULL changes;
-    the others pair with their predecessor in event-time order."""
+    """One aircraft's new messages against its kept last report, with NumPy
+    over the whole group: messages not newer than the state get NULL
+    changes; the others pair with their predecessor in event-time order."""
     if state.hasTimedOut:
         state.remove()
         return
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True).sort_values(
-        ["event_time", "kafka_ts", "kafka_partition", "kafka_offset"], kind="mergesort", ignore_index=True
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = np.lexsort(
+        (
+            rows["kafka_offset"].to_numpy(),
+            rows["kafka_partition"].to_numpy(),
+            _micros(rows["kafka_ts"]),
+            _micros(rows["event_time"]),
+        )
     )
-    times = pd.to_datetime(rows["event_time"])
-    alts = rows["baro_altitude"].astype("float64")
-    if state.exists:
-        kept_time, kept_alt = state.get
-        kept_time = pd.Timestamp(kept_time)
-        newer = (times > kept_time).to_numpy()
-    else:
-        kept_time, kept_alt = pd.NaT, float("nan")
-        newer = pd.Series(True, index=rows.index).to_numpy()
-    prev_time = times.where(newer).shift(1)
-    prev_alt = alts.where(newer).shift(1)
-    first_newer = newer & ~pd.Series(newer).shift(1, fill_value=False).to_numpy()
-    prev_time = prev_time.where(~first_newer, kept_time)
-    prev_alt = prev_alt.where(~first_newer, kept_alt)
-    prev_time = prev_time.where(newer, kept_time)
-    secs = ((times - prev_time).dt.total_seconds() // 1).where(newer)
-    usable = (secs > 0) & (secs <= MAX_GAP_SECONDS)
-    delta = (alts - prev_alt).where(usable)
-    if newer.any():
-        state.update((times[newer].iloc[-1].to_pydatetime(), float(alts[newer].iloc[-1])))
+    rows = rows.iloc[order].reset_index(drop=True)
+    t = _micros(rows["event_time"])
+    alt = rows["baro_altitude"].to_numpy(dtype="float64")
+    kept = state.get if state.exists else None
+    kept_t = int(pd.Timestamp(kept[0]).value // 1000) if kept else None
+
+    newer = t > kept_t if kept else np.ones(len(t), dtype=bool)
+    prev_t = np.full(len(t), kept_t if kept else 0, dtype="int64")
+    prev_alt = np.full(len(t), kept[1] if kept else np.nan, dtype="float64")
+    has_prev = np.full(len(t), bool(kept))
+    idx = np.flatnonzero(newer)
+    prev_t[idx[1:]], prev_alt[idx[1:]], has_prev[idx[1:]] = t[idx[:-1]], alt[idx[:-1]], True
+
+    secs = (t - prev_t) // 1_000_000
+    paired = newer & has_prev
+    usable = paired & (secs > 0) & (secs <= MAX_GAP_SECONDS)
+    delta = np.where(usable, alt - prev_alt, np.nan)
+    if idx.size:
+        last = idx[-1]
+        state.update((pd.Timestamp(int(t[last]), unit="us").to_pydatetime(), float(alt[last])))
     state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + LATENESS_MS)
     yield pd.DataFrame(
         {
@@ -133,10 +147,10 @@ def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
             "kafka_offset": rows["kafka_offset"],
             "icao24": rows["icao24"],
             "event_time": rows["event_time"],
-            "prev_event_time": prev_time,
-            "seconds": secs.astype("Int64"),
-            "altitude_delta": delta,
-            "altitude_rate": delta / secs.where(usable),
+            "prev_event_time": pd.to_datetime(np.where(has_prev, prev_t, np.iinfo("int64").min), unit="us"),
+            "seconds": pd.Series(np.where(paired, secs, 0), dtype="Int64").where(paired),
+            "altitude_delta": pd.Series(delta, dtype="Float64").where(usable),
+            "altitude_rate": pd.Series(delta / np.where(usable, secs, 1), dtype="Float64").where(usable),
         }
     )
 

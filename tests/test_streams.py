@@ -122,3 +122,79 @@ def test_real_time_path_without_replays_is_one_stage(spark, sf_small):
     plan = out.getvalue()
     assert "Exchange" not in plan and "StateStore" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_altitude_stream_equals_batch_window_in_one_batch(spark, sf_mid):
+    from pyspark.sql import Window
+
+    from skytrace.sources.messages import distinct_messages, parse_messages, with_event_time
+
+    streamed = tracks.altitude_delta_stream(spark, sf_mid)
+    msgs = read_table(spark, sf_mid, "live_messages")
+    rows = with_event_time(parse_messages(distinct_messages(msgs), keep=("kafka_partition", "kafka_offset", "kafka_ts")))
+    rows = rows.where("icao24 IS NOT NULL AND event_time IS NOT NULL AND baro_altitude IS NOT NULL")
+    w = Window.partitionBy("icao24").orderBy("event_time", "kafka_ts", "kafka_partition", "kafka_offset")
+    prev_t, prev_a = F.lag("event_time").over(w), F.lag("baro_altitude").over(w)
+    paired = rows.select("kafka_partition", "kafka_offset", "icao24", "event_time", prev_t.alias("prev_event_time"),
+                         prev_a.alias("prev_alt"), "baro_altitude")
+    secs = F.floor((F.unix_micros("event_time") - F.unix_micros("prev_event_time")) / 1_000_000)
+    usable = (secs > 0) & (secs <= 300)
+    delta = F.when(usable, F.col("baro_altitude") - F.col("prev_alt"))
+    want = paired.select("kafka_partition", "kafka_offset", "icao24", "event_time", "prev_event_time",
+                         secs.cast("long").alias("seconds"), delta.alias("altitude_delta"),
+                         F.when(usable, delta / secs).alias("altitude_rate"))
+    assert streamed.count() == want.count() > 0
+    assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
+
+
+class _State:
+    """A stand-in for Spark's GroupState, enough for the altitude step."""
+
+    def __init__(self, value=None):
+        self.value, self.hasTimedOut, self.timeout = value, False, None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_altitude_state_across_micro_batches():
+    import datetime as dt
+
+    import pandas as pd
+
+    def batch(rows):
+        frame = pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "kafka_ts", "icao24", "event_time", "baro_altitude"])
+        for col in ("kafka_ts", "event_time"):
+            frame[col] = pd.to_datetime(frame[col])
+        return frame
+
+    t0 = dt.datetime(2026, 3, 15, 6, 0, 0)
+    state = _State()
+    first = batch([(0, 1, t0, "abc", t0, 1000.0), (0, 2, t0, "abc", t0 + dt.timedelta(seconds=30), 1300.0)])
+    out1 = next(tracks._altitude_steps(("abc",), iter([first]), state))
+    assert out1["altitude_delta"].tolist()[1] == 300.0 and pd.isna(out1["altitude_delta"].tolist()[0])
+    assert state.get == (t0 + dt.timedelta(seconds=30), 1300.0)
+    # A late message (older than the kept report) and a newer one.
+    second = batch([(1, 3, t0, "abc", t0 + dt.timedelta(seconds=15), 900.0),
+                    (1, 4, t0, "abc", t0 + dt.timedelta(seconds=45), 1000.0)])
+    out2 = next(tracks._altitude_steps(("abc",), iter([second]), state)).set_index("kafka_offset")
+    assert pd.isna(out2.loc[3, "altitude_delta"]) and pd.isna(out2.loc[3, "seconds"])
+    assert out2.loc[4, "seconds"] == 15 and out2.loc[4, "altitude_delta"] == -300.0 and out2.loc[4, "altitude_rate"] == -20.0
+    assert state.get == (t0 + dt.timedelta(seconds=45), 1000.0)
