@@ -41,12 +41,13 @@ LATEST_SCHEMA = T.StructType(
 )
 
 
-def latest_positions(messages: DataFrame) -> DataFrame:
+def latest_positions(messages: DataFrame, deduplicate: bool = True) -> DataFrame:
     """The latest positioned message per aircraft: greatest event time,
-    then broker time, partition and offset."""
-    parsed = with_event_time(
-        parse_messages(distinct_messages(messages), keep=("kafka_partition", "kafka_offset", "kafka_ts"))
-    )
+    then broker time, partition and offset.  A replayed copy cannot change
+    the maximum, so ``deduplicate=False`` (no replay state) gives the same
+    result on any source."""
+    msgs = distinct_messages(messages) if deduplicate else messages
+    parsed = with_event_time(parse_messages(msgs, keep=("kafka_partition", "kafka_offset", "kafka_ts")))
     usable = parsed.where(
         F.col("icao24").isNotNull() & F.col("event_time").isNotNull()
         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -67,7 +68,7 @@ def latest_positions_stream(spark: SparkSession, data_dir: str, paths: StreamPat
     return the table once the stream is drained."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "latest-positions", "latest")
-    latest = latest_positions(stream_table(spark, data_dir, "live_messages"))
+    latest = latest_positions(stream_table(spark, data_dir, "live_messages"), deduplicate=False)
     drain(update_to_log(latest, paths, REPLAY_TRIGGER))
     return read_latest(spark, paths, LATEST_SCHEMA, ["icao24"])
 
