@@ -95,16 +95,11 @@ def geofence_crossings(df: DataFrame, box: Box = MONITORED_BOX, bucket_seconds:
     )
 
 
-def descent_episodes(
-    df: DataFrame,
-    max_gap_seconds: int = 300,
-    rule: DescentRule = DEFAULT_DESCENT,
-    box: Box = MONITORED_BOX,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def _episode_rows(
+    df: DataFrame, max_gap_seconds: int, rule: DescentRule, box: Box, bucket_seconds: int
 ) -> DataFrame:
-    """Maximal runs of consecutive alerting reports of one aircraft, each at
-    most ``max_gap_seconds`` after the previous; any other report ends a
-    run."""
+    """Alerting reports with ``episode``: the ordering key of the first
+    report of the run they belong to."""
     rows = (
         descent_alert(df.where(F.col("icao24").isNotNull()), rule, box)
         .withColumn("_alert", F.coalesce(F.col("descent_alert"), F.lit(False)))
@@ -122,8 +117,21 @@ def descent_episodes(
         "prev_poll_time", "prev_report_id", "prev__alert"
     )
     episodes = with_last_marker(marked, "icao24", ["poll_time", "report_id"], "_start", "episode", bucket_seconds)
+    return episodes.where(F.col("_alert"))
+
+
+def descent_episodes(
+    df: DataFrame,
+    max_gap_seconds: int = 300,
+    rule: DescentRule = DEFAULT_DESCENT,
+    box: Box = MONITORED_BOX,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Maximal runs of consecutive alerting reports of one aircraft, each at
+    most ``max_gap_seconds`` after the previous; any other report ends a
+    run."""
     return (
-        episodes.where(F.col("_alert"))
+        _episode_rows(df, max_gap_seconds, rule, box, bucket_seconds)
         .groupBy("icao24", "episode")
         .agg(
             F.max("poll_time").alias("episode_end"),
@@ -140,6 +148,27 @@ def descent_episodes(
     )
 
 
+def approach_profiles(
+    df: DataFrame,
+    max_gap_seconds: int = 300,
+    rule: DescentRule = DEFAULT_DESCENT,
+    box: Box = MONITORED_BOX,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Every report of every descent episode, for reviewing rapid descents:
+    its episode (first report id), seconds since the episode began,
+    altitude and descent rate."""
+    rows = _episode_rows(df, max_gap_seconds, rule, box, bucket_seconds)
+    start = key_time(F.col("episode"))
+    seconds = F.floor((F.unix_micros(F.col("poll_time")) - F.unix_micros(start)) / F.lit(1_000_000))
+    return rows.select(
+        key_tiebreak(F.col("episode")).alias("first_report_id"),
+        "report_id", "icao24", "poll_time",
+        seconds.cast("long").alias("seconds_from_start"),
+        "baro_altitude", "descent_rate",
+    )
+
+
 def emergency_squawks(df: DataFrame) -> DataFrame:
     """Aircraft that broadcast an emergency squawk, per code: meaning, first
     and last sighting, and report count."""

@@ -348,3 +348,8 @@ def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reports and distinct aircraft per one-degree map cell."""
     df = _reports(spark, data_dir).select("poll_time", "icao24", "latitude", "longitude")
     return reports.grid_density(df)
+
+
+def approach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report of every descent episode with its time from the start."""
+    return tracks.approach_profiles(_reports(spark, data_dir))
