@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.records import encode_record
 from skytrace.functions.timeutil import floor_to_seconds, utc_hour_start
+from skytrace.operators.sequence import ordering_key
 from skytrace.sources.captures import OK, kept_vectors, payload_document
 
 HEALTH_WINDOW_SECONDS = 300
@@ -53,7 +54,8 @@ def feed_health(polls: DataFrame, window_seconds: int = HEALTH_WINDOW_SECONDS) -
     included), the latest status (ties to the larger ``poll_id``) and
     whether it is healthy."""
     status = F.col("http_status")
-    latest = F.max(F.struct("fetched_at", "poll_id", "http_status")).alias("_latest")
+    # max_by over one exact ordering key keeps this a hash aggregate.
+    latest = F.max_by("http_status", ordering_key("fetched_at", "poll_id")).alias("_latest")
     start = floor_to_seconds(F.col("fetched_at"), window_seconds)
     out = polls.groupBy(start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("polls"),
@@ -66,6 +68,6 @@ def feed_health(polls: DataFrame, window_seconds: int = HEALTH_WINDOW_SECONDS) -
         "window_start",
         (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds))).alias("window_end"),
         "polls", "healthy", "rate_limited", "failed",
-        F.col("_latest.http_status").alias("last_status"),
-        F.coalesce(F.col("_latest.http_status") == OK, F.lit(False)).alias("healthy_now"),
+        F.col("_latest").alias("last_status"),
+        F.coalesce(F.col("_latest") == OK, F.lit(False)).alias("healthy_now"),
     )
