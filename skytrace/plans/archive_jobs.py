@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from skytrace.functions.records import encode_record
 from skytrace.functions.timeutil import iso_utc_text
+from skytrace.operators.sequence import ordering_key
 from skytrace.functions.text import normalize_callsign
 from skytrace.plans.store import TableStore
 from skytrace.schemas import STATE_FIELD_NAMES, STATE_FIELDS
@@ -45,9 +46,16 @@ def _folders(ts: Column) -> list[Column]:
 
 def _last_per_key(objects: DataFrame, payload: list[str]) -> DataFrame:
     """One row per ``object_key``: the latest capture, then larger poll id.
-    Partially aggregated, so a key shared by many polls stays cheap."""
-    latest = F.max(F.struct("fetched_at", "poll_id", *payload)).alias("w")
-    return objects.groupBy("object_key").agg(latest).select("object_key", "w.*")
+    The winning poll of each key is chosen by a hash aggregate over the
+    keys alone, then joined back, so payload text is never sorted or
+    shuffled for the choice (the winners table is one row per key, small
+    enough for Spark to broadcast when its measured size allows)."""
+    winners = objects.groupBy("object_key").agg(
+        F.max_by("poll_id", ordering_key("fetched_at", "poll_id")).alias("poll_id")
+    )
+    return objects.join(winners, ["object_key", "poll_id"], "left_semi").select(
+        "object_key", "fetched_at", "poll_id", *payload
+    )
 
 
 RAW_SCHEMA = T.StructType(
