@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files skytrace.zip -m skytrace.cli country_traffic \\
+    spark-submit --py-files skytrace.zip skytrace/cli.py country_traffic \\
         --data-dir s3a://bucket/landed --output s3a://bucket/reports/country
 
 or, locally, ``python -m skytrace.cli country_traffic --data-dir DIR``.
