@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from skytrace.operators.enrich import next_trigger, serving_rows
 from skytrace.functions.timeutil import ts_literal
 from skytrace.schemas import LIVE_MESSAGES
-from skytrace.session import use_utc
+from skytrace.session import run_folder, use_utc
 from skytrace.sources.messages import distinct_messages, is_corrupt, kafka_messages, parse_messages, with_event_time
 from skytrace.sources.tables import stream_table
 from skytrace.streaming.runner import (
@@ -165,8 +165,8 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str, root: str | N
     (two queries on one source, each with its own checkpoint) and return
     the side table."""
     use_utc(spark)
-    side = StreamPaths.fresh(spark, "quarantine", "corrupt") if root is None else StreamPaths.under(root, "corrupt")
-    main = StreamPaths.under(side.output.rsplit("/", 2)[0], "serving")
+    root = root or run_folder(spark, "quarantine")
+    side, main = StreamPaths.under(root, "corrupt"), StreamPaths.under(root, "serving")
     source = stream_table(spark, data_dir, "live_messages")
     quarantine = append_to_files(corrupt_messages(source), side, REPLAY_TRIGGER)
     serving = append_to_files(serving_stream(source, drop_corrupt=True), main, REPLAY_TRIGGER)
