@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import near_duplicates as near
-from skytrace.llm import packing, sharding, token_store
+from skytrace.llm import decontamination, packing, sharding, token_store, toxicity
 from skytrace.session import run_folder
 from skytrace.sources.tables import table_path
 
+# The chain's categories: text of low quality is rarely toxic, so it goes first.
+CATEGORIES = ("low_quality", "toxic")
+TOXIC_FROM = 0.5
+
+
+def quality_categories(labels: DataFrame) -> DataFrame:
+    """The table ``labels`` with the chain's categories as 0/1 columns."""
+    return labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -43,3 +52,20 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_store.read_training_order(spark, store).select(
         "slot", "shard", "n_tokens", "doc_ids", F.crc32("tokens").alias("tokens_crc32")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, as pairs of ids."""
+    return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of each category, and the verdict."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    chain = toxicity.train(docs, quality_categories(_table(spark, data_dir, "labels")), CATEGORIES)
+    return toxicity.scored(docs, chain).select("doc_id", "toxicity.*").select(
+        "doc_id",
+        F.col("low_quality").alias("low_quality_score"),
+        F.col("toxic").alias("toxic_score"),
+        (F.col("toxic") >= TOXIC_FROM).alias("is_toxic"),
+    )
