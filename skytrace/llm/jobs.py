@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import near_duplicates as near
-from skytrace.llm import decontamination, packing, sharding, token_store, toxicity
+from skytrace.llm import decontamination, language_model, neighbours, packing, sharding, token_store, toxicity
 from skytrace.session import run_folder
 from skytrace.sources.tables import table_path
 
@@ -69,3 +69,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxic").alias("toxic_score"),
         (F.col("toxic") >= TOXIC_FROM).alias("is_toxic"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = neighbours.usable_vectors(_table(spark, data_dir, "embeddings"))
+    index = neighbours.build_index(vectors)
+    return neighbours.nearest(index, vectors.where("id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents; one in seven is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.text_scores(_table(spark, data_dir, "documents"), held_out)
