@@ -8,11 +8,13 @@ payloads, the earliest is the response and later ones revisit it.
 
 WARC records end with two line breaks, so Spark's text writer, told to
 separate rows by them, writes valid archives with its usual commit protocol.
-Files are read whole and split by declared lengths, never by searching.
+Files, gzipped or not, are read whole and split by declared lengths, never by
+searching.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -94,12 +96,17 @@ def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
+def _plain(content: bytes) -> bytes:
+    """The content of an archive file, compressed or not."""
+    return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+
+
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             rows = [
                 (file, offset, header["url"], header["ip"], header["date"], header["type"], *split_http(body))
-                for offset, header, body in parse_arc(content)
+                for offset, header, body in parse_arc(_plain(content))
             ]
             yield _table(rows, CAPTURES)
 
@@ -153,7 +160,7 @@ def to_records(captures: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as WARC 1.1 files into the new folder ``path``."""
+    """Write records as gzipped WARC 1.1 files into the new folder ``path``."""
 
     def field(name: str, value) -> F.Column:
         return F.concat(F.lit(f"\r\n{name}: "), value)
@@ -175,7 +182,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.lit(BREAK),
     )
     rows = records.select(F.concat(head.cast("binary"), block).cast("string").alias("value"))
-    rows.write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    rows.write.option("lineSep", BREAK).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -197,7 +204,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content").to_pylist():
             rows = []
-            for fields, block in parse_warc(content):
+            for fields, block in parse_warc(_plain(content)):
                 headers, payload = split_http(block)
                 digest = fields["warc-payload-digest"].removeprefix("sha256:")
                 if fields["warc-type"] != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
