@@ -1,15 +1,11 @@
 """JSON state records: parsing, decoding positional vectors, encoding.
 
-A positional vector's slots are typed exactly as a message's fields are:
-each slot's JSON text is placed under its field name and the rebuilt object
-goes through the same ``from_json`` as live messages.  A slot whose JSON
-value does not fit its type therefore gives NULL in both paths.
+A positional vector's slots are typed exactly as a message's fields are: a
+value whose JSON type does not fit gives NULL in both.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,16 +19,38 @@ STATE_SCHEMA = T.StructType([T.StructField(name, dtype) for name, dtype in STATE
 OBJECT_START = r"^\s*\{"
 
 
+def json_object(text: Column) -> Column:
+    """The text as a VARIANT when it is one well-formed JSON object and
+    nothing else, else NULL.  Inside brackets, text after the object's end is
+    a syntax error or a second element."""
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(text.rlike(OBJECT_START) & (F.size(elements) == 1), F.get(elements, 0))
+
+
+def typed_value(value: Column, dtype: T.DataType) -> Column:
+    """A JSON value as ``dtype``; NULL when its JSON type does not fit: text
+    only from strings, numbers only from numbers, integers without fraction."""
+    kind = F.schema_of_variant(value)
+    if isinstance(dtype, T.ArrayType):
+        return F.when(kind.startswith("ARRAY"), F.from_json(F.to_json(value), dtype))
+    fits = {"string": "STRING", "boolean": "BOOLEAN", "double": "(BIGINT|DOUBLE|FLOAT|DECIMAL.*)"}
+    pattern = fits.get(dtype.simpleString(), "BIGINT")
+    return F.when(kind.rlike(f"^{pattern}$"), F.try_variant_get(value, "$", dtype.simpleString()))
+
+
+def _fields(value_of, schema: T.StructType) -> Column:
+    return F.struct(*(typed_value(value_of(i, f.name), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)))
+
+
 def parse_message(text: Column) -> Column:
     """A message's JSON text as a struct of the 18 record fields.  Malformed
     text or a non-object gives a struct of NULLs; a field of the wrong JSON
     type gives NULL for that field only."""
-    return F.from_json(text, MESSAGE_SCHEMA)
-
+    # The one-element array keeps the parsed document from being parsed again.
+    def fields(doc: Column) -> Column:
+        return _fields(lambda _, name: F.try_variant_get(doc, f"$.{name}", "variant"), MESSAGE_SCHEMA)
 
-def json_object(text: Column) -> Column:
-    """The text as a VARIANT when it is a well-formed JSON object, else NULL."""
-    return F.when(text.rlike(OBJECT_START), F.try_parse_json(text))
+    return F.get(F.transform(F.array(json_object(text)), fields), 0)
 
 
 def variant_array(doc: Column, path: str) -> Column:
@@ -51,27 +69,21 @@ def as_vector(element: Column) -> Column:
     return F.try_variant_get(element, "$", "array<variant>")
 
 
-def vector_as_object_text(vector: Column) -> Column:
-    """Rebuild a positional vector as JSON object text keyed by field name.
-    Missing slots become JSON null; slots past the 17th are ignored."""
-    parts: list[Column] = []
-    for index, name in enumerate(STATE_FIELD_NAMES):
-        opener = "{" if index == 0 else ","
-        parts.append(F.lit(f"{opener}{json.dumps(name)}:"))
-        parts.append(F.coalesce(F.to_json(F.get(vector, index)), F.lit("null")))
-    parts.append(F.lit("}"))
-    return F.concat(*parts)
+def decode_vector(vector: Column) -> Column:
+    """A positional vector as a struct of the 17 typed state fields.  Missing
+    slots are NULL; slots past the 17th are ignored."""
+    return _fields(lambda index, _: F.get(vector, index), STATE_SCHEMA)
 
 
-def decode_vector(vector: Column) -> Column:
-    """A positional vector as a struct of the 17 typed state fields."""
-    return F.from_json(vector_as_object_text(vector), STATE_SCHEMA)
+def decode_element(vector: Column, element: Column) -> Column:
+    """A state of an archived snapshot as a struct of the 18 message fields:
+    by position when ``vector`` is not NULL, else by name."""
 
+    def value(index: int, name: str) -> Column:
+        named = F.try_variant_get(element, f"$.{name}", "variant")
+        return named if name == "timestamp" else F.when(vector.isNotNull(), F.get(vector, index - 1)).otherwise(named)
 
-def decode_record_element(element: Column) -> Column:
-    """A records-envelope element (a JSON object) as a struct of the 18
-    message fields, typed as messages are."""
-    return F.from_json(F.to_json(element), MESSAGE_SCHEMA)
+    return _fields(value, MESSAGE_SCHEMA)
 
 
 def encode_record(

@@ -11,6 +11,7 @@ SECONDS_PER_DAY = 86400
 
 # ISO-8601 text with optional fraction and offset; text without an offset is
 # given "+00:00" first, so it reads as UTC whatever the session time zone.
+MORE_THAN_MICROS = r"(\.[0-9]{6})[0-9]+"
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
@@ -47,7 +48,9 @@ def floor_to_seconds(ts: Column, period_seconds: int) -> Column:
 
 def parse_iso_utc(text: Column) -> Column:
     """ISO-8601 text, with or without a UTC offset, to a timestamp; NULL for
-    NULL or unreadable text.  Text without an offset is UTC."""
+    NULL or unreadable text.  Text without an offset is UTC; digits beyond
+    microseconds are cut."""
+    text = F.regexp_replace(text, MORE_THAN_MICROS, "$1")
     with_offset = F.when(text.rlike(HAS_OFFSET), text).otherwise(F.concat(text, F.lit("+00:00")))
     return F.try_to_timestamp(with_offset, F.lit(ISO_PATTERN))
 

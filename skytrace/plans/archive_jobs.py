@@ -4,8 +4,8 @@ compacted columnar copy of the raw archive; and the topic publisher.
 Object keys follow ``YYYY/MM/DD/HH/flights_MMSS.json`` from the capture
 time in UTC.  When two polls map to one key the later capture (then the
 larger poll id) wins, as an overwrite of the object would.  Stored tables
-are partitioned by their folder and written with dynamic partition
-overwrite, so reruns replace rather than duplicate.
+are partitioned by run and folder: repeating a run replaces what it stored,
+and other runs' objects stay.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from skytrace.session import run_folder, use_utc
 from skytrace.sources import archive, captures
 from skytrace.sources.tables import read_table
 
-# Target number of rows per compacted file.
-COMPACT_ROWS_PER_FILE = 5_000_000
-
 
 def object_key(ts: Column) -> Column:
     """The archive key of a poll captured at ``ts`` (session in UTC)."""
@@ -44,18 +41,21 @@ def _folders(ts: Column) -> list[Column]:
     ]
 
 
-def _last_per_key(objects: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per ``object_key``: the latest capture, then larger poll id.
-    The winning poll of each key is chosen by a hash aggregate over the
-    keys alone, then joined back, so payload text is never sorted or
-    shuffled for the choice (the winners table is one row per key, small
-    enough for Spark to broadcast when its measured size allows)."""
-    winners = objects.groupBy("object_key").agg(
-        F.max_by("poll_id", ordering_key("fetched_at", "poll_id")).alias("poll_id")
-    )
-    return objects.join(winners, ["object_key", "poll_id"], "left_semi").select(
-        "object_key", "fetched_at", "poll_id", *payload
-    )
+def run_label(polls: DataFrame) -> str:
+    """A name for a run that depends on its polls alone: repeating the run
+    replaces its own folder, and another run leaves it as it is."""
+    seen = polls.agg(F.count(F.lit(1)), F.sum(F.xxhash64("poll_id").cast("decimal(38,0)"))).first()
+    return f"{seen[0]}-{seen[1] or 0}"
+
+
+def latest_objects(stored: DataFrame) -> DataFrame:
+    """One stored row per ``object_key``: that of the latest capture, then of
+    the larger poll id, as overwriting the object would leave.  Chosen by a
+    hash aggregate over the keys; a poll stored by two runs counts once."""
+    order = ordering_key("fetched_at", "poll_id")
+    winners = stored.groupBy("object_key", "poll_id").agg(F.max(order).alias("o"), F.min("run").alias("run"))
+    last = winners.groupBy("object_key").agg(F.max_by(F.struct("poll_id", "run"), "o").alias("w"))
+    return stored.join(last.select("object_key", "w.poll_id", "w.run"), ["object_key", "poll_id", "run"], "left_semi")
 
 
 RAW_SCHEMA = T.StructType(
@@ -64,6 +64,7 @@ RAW_SCHEMA = T.StructType(
         T.StructField("poll_id", T.LongType()),
         T.StructField("body", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("run", T.StringType()),
         T.StructField("year", T.StringType()),
         T.StructField("month", T.StringType()),
         T.StructField("day", T.StringType()),
@@ -72,18 +73,20 @@ RAW_SCHEMA = T.StructType(
 )
 
 
+FOLDERS = ("run", "year", "month", "day", "hour")
+
+
 def write_raw_archive(polls: DataFrame, store: TableStore, table: str = "raw") -> None:
-    """Store each non-empty payload unchanged under its hour folder."""
-    kept = captures.drop_empty_polls(polls).select("poll_id")
-    bodies = polls.join(kept, "poll_id", "left_semi").select(
-        object_key(F.col("fetched_at")).alias("object_key"), "fetched_at", "poll_id",
-        F.col("payload").alias("body"),
-    )
-    latest = _last_per_key(bodies, ["body"])
-    store.replace_partitions(
-        latest.select("object_key", "poll_id", "body", "fetched_at", *_folders(F.col("fetched_at"))),
-        table, ["year", "month", "day", "hour"],
+    """Store each non-empty payload unchanged under its hour folder, beside
+    what other runs stored."""
+    docs = captures.payload_document(polls)
+    states = F.try_variant_get(F.col("_doc"), "$.states", "array<variant>")
+    kept = docs.where(F.col("_doc").isNotNull() & F.coalesce(F.size(states) >= 1, F.lit(False)))
+    rows = kept.select(
+        object_key(F.col("fetched_at")).alias("object_key"), "poll_id", F.col("payload").alias("body"), "fetched_at",
+        F.lit(run_label(polls)).alias("run"), *_folders(F.col("fetched_at")),
     )
+    store.replace_partitions(rows, table, FOLDERS)
 
 
 def record_envelopes(polls: DataFrame) -> DataFrame:
@@ -109,11 +112,12 @@ def record_envelopes(polls: DataFrame) -> DataFrame:
 
 
 def write_record_archive(polls: DataFrame, store: TableStore, table: str = "records") -> None:
-    latest = _last_per_key(record_envelopes(polls), ["body", "n_states"])
-    store.replace_partitions(
-        latest.select("object_key", "poll_id", "n_states", "body", "fetched_at", *_folders(F.col("fetched_at"))),
-        table, ["year", "month", "day", "hour"],
+    """Store each poll's records envelope, beside what other runs stored."""
+    rows = record_envelopes(polls).select(
+        "object_key", "poll_id", "n_states", "body", "fetched_at",
+        F.lit(run_label(polls)).alias("run"), *_folders(F.col("fetched_at")),
     )
+    store.replace_partitions(rows, table, FOLDERS)
 
 
 def archive_write_raw(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -121,7 +125,7 @@ def archive_write_raw(spark: SparkSession, data_dir: str, store: TableStore | No
     use_utc(spark)
     store = store or TableStore(spark, run_folder(spark, "archive"))
     write_raw_archive(read_table(spark, data_dir, "poll_captures"), store)
-    return store.read("raw", RAW_SCHEMA).select("object_key", "poll_id", "body")
+    return latest_objects(store.read("raw", RAW_SCHEMA)).select("object_key", "poll_id", "body")
 
 
 RECORDS_SCHEMA = T.StructType(
@@ -131,6 +135,7 @@ RECORDS_SCHEMA = T.StructType(
         T.StructField("n_states", T.IntegerType()),
         T.StructField("body", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("run", T.StringType()),
         T.StructField("year", T.StringType()),
         T.StructField("month", T.StringType()),
         T.StructField("day", T.StringType()),
@@ -145,7 +150,7 @@ def archive_write_records(spark: SparkSession, data_dir: str, store: TableStore
     use_utc(spark)
     store = store or TableStore(spark, run_folder(spark, "archive"))
     write_record_archive(read_table(spark, data_dir, "poll_captures"), store)
-    return store.read("records", RECORDS_SCHEMA).select("object_key", "poll_id", "n_states")
+    return latest_objects(store.read("records", RECORDS_SCHEMA)).select("object_key", "poll_id", "n_states")
 
 
 COMPACT_SCHEMA = T.StructType(
@@ -173,17 +178,18 @@ def compact(objects: DataFrame, store: TableStore, day: dt.date | None = None) -
     partitioned by folder date and hour, and list unreadable objects in the
     ``quarantine`` table.  Range partitioning on (date, hour, key) gives
     each folder hour a few large, sorted files; a rerun for a day replaces
-    only that day's partitions."""
+    that day as a whole and nothing else."""
     selected = archive.select_day(objects, day) if day else objects
     decoded = archive.decode_archive(selected)
     laid_out = decoded.repartitionByRange("folder_date", "folder_hour", "object_key").sortWithinPartitions(
         "folder_date", "folder_hour", "object_key", "state_index"
     )
-    store.replace_partitions(
-        laid_out.select(*COMPACT_SCHEMA.fieldNames()), "positions", ["folder_date", "folder_hour"],
-        max_records_per_file=COMPACT_ROWS_PER_FILE,
-    )
-    quarantine_archive(selected, store)
+    rows = laid_out.select(*COMPACT_SCHEMA.fieldNames())
+    if day:
+        store.replace_folder(rows, "positions", "folder_date", day, ["folder_hour"])
+    else:
+        store.replace_folder(rows, "positions", partition_by=["folder_date", "folder_hour"])
+    quarantine_archive(selected, store, day)
 
 
 def compact_archive(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -207,6 +213,7 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("state_index", T.IntegerType()),
         T.StructField("msg_key", T.StringType()),
         T.StructField("value", T.StringType()),
+        T.StructField("run", T.StringType()),
         T.StructField("partition", T.IntegerType()),
     ]
 )
@@ -236,15 +243,17 @@ def kafka_write(messages: DataFrame, bootstrap_servers: str, topic: str) -> None
     )
 
 
-def landed_topic_write(messages: DataFrame, store: TableStore, table: str = "topic", partitions: int = TOPIC_PARTITIONS) -> None:
+def landed_topic_write(
+    messages: DataFrame, store: TableStore, run: str, table: str = "topic", partitions: int = TOPIC_PARTITIONS
+) -> None:
     """Publish into a landed copy of the topic (Parquet by partition): the
     partition is a hash of the key, as the broker's partitioner does, so
-    one aircraft's messages share a partition.  Rewrites the partitions it
-    publishes to, so a rerun publishes nothing twice."""
+    one aircraft's messages share a partition.  Repeating a run replaces what
+    it published; other runs' messages stay."""
     key = F.coalesce(F.col("msg_key"), F.concat_ws(":", F.col("poll_id").cast("string"), F.col("state_index").cast("string")))
     part = F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
-    with_part = messages.withColumn("partition", part).repartition("partition")
-    store.replace_partitions(with_part, table, ["partition"])
+    placed = messages.withColumn("run", F.lit(run)).withColumn("partition", part)
+    store.replace_partitions(placed, table, ["run", "partition"])
 
 
 def message_publish(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -252,16 +261,21 @@ def message_publish(spark: SparkSession, data_dir: str, store: TableStore | None
     read the topic back."""
     use_utc(spark)
     store = store or TableStore(spark, run_folder(spark, "topic"))
-    landed_topic_write(topic_messages(captures.decode_states(read_table(spark, data_dir, "poll_captures"))), store)
+    polls = read_table(spark, data_dir, "poll_captures")
+    landed_topic_write(topic_messages(captures.decode_states(polls)), store, run_label(polls))
     return store.read("topic", TOPIC_SCHEMA).select("poll_id", "state_index", "msg_key", "value")
 
 
-def quarantine_archive(objects: DataFrame, store: TableStore) -> None:
+def quarantine_archive(objects: DataFrame, store: TableStore, day: dt.date | None = None) -> None:
     """Record unreadable objects in the ``quarantine`` side table, one
     partition per folder date, replacing what earlier runs recorded for
     those dates."""
     bad = archive.archive_quarantine(objects)
-    store.replace_partitions(bad.select(*QUARANTINE_SCHEMA.fieldNames()), "quarantine", ["folder_date"])
+    rows = bad.select(*QUARANTINE_SCHEMA.fieldNames())
+    if day:
+        store.replace_folder(rows, "quarantine", "folder_date", day)
+    else:
+        store.replace_folder(rows, "quarantine", partition_by=["folder_date"])
 
 
 def archive_quarantine(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:

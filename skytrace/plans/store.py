@@ -45,6 +45,13 @@ class TableStore:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(self.path(table))
 
+    def replace_folder(self, df: DataFrame, table: str, column: str | None = None, value: object = None, partition_by: Sequence[str] = ()) -> None:
+        """Replace the whole folder ``column=value`` of a table, or the whole
+        table, by ``df``, also when ``df`` is empty."""
+        path = posixpath.join(self.path(table), f"{column}={value}") if column else self.path(table)
+        rows = df.drop(column) if column else df
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
     def read(self, table: str, schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
         """A stored table with the given schema (partition columns typed by
         it, not inferred); an empty frame when nothing was stored yet."""

@@ -42,6 +42,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return posixpath.join(checkpoint_root(spark), "skytrace", job, uuid.uuid4().hex)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder a job created under the checkpoint root in the same
     run (staging data it no longer needs).  Paths outside the root are

@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrace.functions.records import as_vector, has_field, json_object, variant_array, vector_as_object_text
+from skytrace.functions.records import as_vector, decode_element, has_field, json_object, variant_array
 from skytrace.functions.timeutil import parse_iso_utc
 from skytrace.schemas import ARCHIVE_OBJECTS, MESSAGE_SCHEMA, STATE_FIELD_NAMES
 from skytrace.sources.captures import typed_field
@@ -137,10 +137,9 @@ def decode_archive(objects: DataFrame) -> DataFrame:
     ).where(~F.is_variant_null("_e"))
     vector = as_vector(F.col("_e"))
     with_vector = elements.withColumn("_v", vector)
-    text = F.when(F.col("_v").isNotNull(), vector_as_object_text(F.col("_v"))).otherwise(F.to_json("_e"))
     parsed = with_vector.select(
         "object_key", "state_index", "_time", F.col("_v").isNotNull().alias("_positional"),
-        F.from_json(text, MESSAGE_SCHEMA).alias("r"),
+        decode_element(F.col("_v"), F.col("_e")).alias("r"),
     )
     snapshot = F.when(F.col("_positional"), F.timestamp_seconds(F.col("_time"))).otherwise(
         parse_iso_utc(F.col("r.timestamp"))

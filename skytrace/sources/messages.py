@@ -17,13 +17,6 @@ from skytrace.schemas import MESSAGE_SCHEMA
 
 MESSAGE_ID = ["kafka_partition", "kafka_offset"]
 
-# Replays re-deliver an offset with its original broker timestamp, soon after
-# the first delivery; this bounds the deduplication state of a stream.  It
-# assumes messages reach the stream in broker-time order up to this horizon
-# (true of the Kafka source and of a landing job writing files in order);
-# a message older than the horizon behind the newest one seen is dropped.
-REPLAY_HORIZON = "10 minutes"
-
 
 def kafka_messages(
     spark: SparkSession,
@@ -55,13 +48,11 @@ def kafka_messages(
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(kafka_partition, kafka_offset)``.  On a stream the
-    state is bounded by a watermark on the broker timestamp, which a replay
-    repeats unchanged."""
+    """One row per ``(kafka_partition, kafka_offset)``.  A stream is returned
+    as it is: its sink stores each id once (``append_once``), without a limit
+    on how late a message may come."""
     if messages.isStreaming:
-        return messages.withWatermark("kafka_ts", REPLAY_HORIZON).dropDuplicates(
-            [*MESSAGE_ID, "kafka_ts"]
-        )
+        return messages
     # A replay repeats the whole row, so a distinct over all columns keeps
     # one copy per id; unlike a key-only dropDuplicates (which keeps first()
     # of the text columns) it runs as a hash aggregate with no buffers.

@@ -1,11 +1,10 @@
 """The real-time path: live messages to appended serving rows.
 
-Each message is deduplicated by ``(partition, offset)`` (replays), parsed
-with the fixed record schema, its timestamp read as UTC, then tagged with
-the airspace box and the rapid-descent alert.  The stream is stateless
-apart from the bounded replay deduplication, so a micro-batch plans as one
-stage; no row is filtered unless corrupt messages are routed to their side
-table.
+Each message is parsed with the fixed record schema, its timestamp read as
+UTC, then tagged with the airspace box and the rapid-descent alert.  The
+stream is stateless, so a micro-batch plans as one stage; no row is filtered
+unless corrupt messages are routed to their side table.  Replays in a landed
+copy of the topic are left out where the rows are stored.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from skytrace.streaming.runner import (
     PRODUCTION_TRIGGER,
     REPLAY_TRIGGER,
     StreamPaths,
+    append_once,
     append_to_files,
     drain,
     read_appended,
@@ -43,9 +43,7 @@ def serving_stream(
     """Serving rows of a message stream (or batch): message id, the
     fourteen serving columns.  With ``drop_corrupt`` messages that are not
     JSON objects are left out (route them with :func:`corrupt_messages`).
-    ``deduplicate`` removes replayed offsets of a landed copy of the topic;
-    the Kafka source never repeats an offset, and without it the job is one
-    stage with no shuffle and no state."""
+    ``deduplicate`` removes replayed offsets of a batch."""
     msgs = distinct_messages(messages) if deduplicate else messages
     if drop_corrupt:
         msgs = msgs.where(~is_corrupt())
@@ -101,11 +99,14 @@ def start_speed_layer(
     messages: DataFrame, paths: StreamPaths, trigger: dict | None = None, deduplicate: bool = True
 ):
     """Start the real-time job on a message stream (Kafka or landed files):
-    serving rows appended to the Parquet serving table, partitioned by
-    processing hour, every 30 seconds by default."""
-    rows = serving_stream(messages, deduplicate=deduplicate).withColumn(
+    serving rows appended to the Parquet serving table every 30 seconds by
+    default.  The Kafka source never repeats an offset; with ``deduplicate``,
+    for landed files, each offset is stored once."""
+    rows = serving_stream(messages, deduplicate=False).withColumn(
         PROCESSED_HOUR, _hour_label(F.col("processed_at"))
     )
+    if deduplicate:
+        return append_once(rows, paths, trigger, query_name="speed_layer")
     return append_to_files(rows, paths, trigger, partition_by=(PROCESSED_HOUR,), query_name="speed_layer")
 
 
@@ -156,7 +157,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str, paths: StreamPaths |
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "message-scan", "messages")
     msgs = distinct_messages(stream_table(spark, data_dir, "live_messages"))
-    drain(append_to_files(msgs, paths, REPLAY_TRIGGER))
+    drain(append_once(msgs, paths, REPLAY_TRIGGER))
     return read_appended(spark, paths, LIVE_MESSAGES)
 
 
@@ -168,8 +169,8 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str, root: str | N
     root = root or run_folder(spark, "quarantine")
     side, main = StreamPaths.under(root, "corrupt"), StreamPaths.under(root, "serving")
     source = stream_table(spark, data_dir, "live_messages")
-    quarantine = append_to_files(corrupt_messages(source), side, REPLAY_TRIGGER)
-    serving = append_to_files(serving_stream(source, drop_corrupt=True), main, REPLAY_TRIGGER)
+    quarantine = append_once(corrupt_messages(source), side, REPLAY_TRIGGER)
+    serving = append_once(serving_stream(source, drop_corrupt=True), main, REPLAY_TRIGGER)
     drain(quarantine)
     drain(serving)
     return read_appended(spark, side, CORRUPT_SCHEMA)
@@ -177,12 +178,13 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str, root: str | N
 
 def serving_sink(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
     """Append replayed serving rows (stored reports, each processed by the
-    trigger after its poll) to the serving table from a stream, stop,
-    restart from the checkpoint, and read the table back."""
+    trigger after its poll) to the serving table from a stream, one file per
+    micro-batch, and read the table back.  A later call with the same
+    ``paths`` goes on from the checkpoint."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "serving-sink", "serving")
     for _ in range(2):
-        reports = stream_table(spark, data_dir, "position_reports")
+        reports = stream_table(spark, data_dir, "position_reports", max_files_per_trigger=1)
         rows = serving_rows(reports, processed_at=next_trigger(F.col("poll_time")))
         drain(append_to_files(rows, paths, REPLAY_TRIGGER))
     return read_appended(spark, paths, REPORT_SERVING_SCHEMA)

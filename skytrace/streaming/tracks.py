@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from skytrace.session import use_utc
-from skytrace.sources.messages import MESSAGE_ID, distinct_messages, parse_messages, with_event_time
+from skytrace.sources.messages import distinct_messages, parse_messages, with_event_time
 from skytrace.sources.tables import stream_table
-from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, append_to_files, drain, read_appended, read_latest, update_to_log
+from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, append_once, drain, read_appended, read_latest, update_to_log
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -90,9 +90,9 @@ ALTITUDE_OUT = T.StructType(
 ALTITUDE_STATE = T.StructType(
     [T.StructField("last_time", T.TimestampType()), T.StructField("last_altitude", T.DoubleType())]
 )
-LATENESS = "3 hours"
-LATENESS_MS = 3 * 3600 * 1000
 MAX_GAP_SECONDS = 300
+# Files of one micro-batch, which bounds the rows an aircraft has in it.
+FILES_PER_BATCH = 8
 
 
 def _micros(values: pd.Series) -> np.ndarray:
@@ -106,9 +106,6 @@ def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     """One aircraft's new messages against its kept last report, with NumPy
     over the whole group: messages not newer than the state get NULL
     changes; the others pair with their predecessor in event-time order."""
-    if state.hasTimedOut:
-        state.remove()
-        return
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
@@ -121,7 +118,7 @@ def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
             _micros(rows["event_time"]),
         )
     )
-    rows = rows.iloc[order].reset_index(drop=True)
+    rows = rows.iloc[order].drop_duplicates(["kafka_partition", "kafka_offset"]).reset_index(drop=True)
     t = _micros(rows["event_time"])
     alt = rows["baro_altitude"].to_numpy(dtype="float64")
     kept = state.get if state.exists else None
@@ -141,7 +138,6 @@ def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     if idx.size:
         last = idx[-1]
         state.update((pd.Timestamp(int(t[last]), unit="us").to_pydatetime(), float(alt[last])))
-    state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + LATENESS_MS)
     yield pd.DataFrame(
         {
             "kafka_partition": rows["kafka_partition"],
@@ -164,17 +160,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def altitude_deltas(messages: DataFrame) -> DataFrame:
     """Per message with an aircraft, event time and altitude: the change
     and rate since the aircraft's previous report (NULL after a gap over
-    five minutes, or for a message not newer than the last one seen)."""
+    five minutes, or for a message not newer than the last one seen).  State
+    is one small row per aircraft and never expires; a replayed message is
+    never newer than it."""
     parsed = with_event_time(parse_messages(messages, keep=("kafka_partition", "kafka_offset", "kafka_ts")))
     usable = parsed.where(
         F.col("icao24").isNotNull() & F.col("event_time").isNotNull() & F.col("baro_altitude").isNotNull()
     ).select("kafka_partition", "kafka_offset", "kafka_ts", "icao24", "event_time", "baro_altitude")
-    if usable.isStreaming:
-        usable = usable.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-    else:
-        usable = usable.dropDuplicates(list(MESSAGE_ID))
     return usable.groupBy("icao24").applyInPandasWithState(
-        _altitude_steps, ALTITUDE_OUT, ALTITUDE_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _altitude_steps, ALTITUDE_OUT, ALTITUDE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -183,6 +177,6 @@ def altitude_delta_stream(spark: SparkSession, data_dir: str, paths: StreamPaths
     state, streamed to the end."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "altitude-stream", "deltas")
-    deltas = altitude_deltas(stream_table(spark, data_dir, "live_messages"))
-    drain(append_to_files(deltas, paths, REPLAY_TRIGGER))
+    deltas = altitude_deltas(stream_table(spark, data_dir, "live_messages", FILES_PER_BATCH))
+    drain(append_once(deltas, paths, REPLAY_TRIGGER))
     return read_appended(spark, paths, ALTITUDE_OUT)

@@ -38,8 +38,8 @@ def test_state_vectors_kept_and_typed(spark):
     assert first.snapshot_time == dt.datetime(2024, 1, 2, 0, 0, 0)
     assert decoded[3].icao24 == "880001"
     odd = decoded[4]
-    # Numbers into text are kept as text; values of the wrong JSON type give NULL.
-    assert odd.callsign == "5"
+    # Values of the wrong JSON type give NULL, numbers in text fields too.
+    assert odd.callsign is None
     assert (odd.time_position, odd.last_contact, odd.longitude, odd.on_ground, odd.sensors) == (None, None, None, None, None)
     assert odd.position_source is None and odd.latitude == 2.0
 

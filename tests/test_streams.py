@@ -10,45 +10,72 @@ from pyspark.sql import functions as F
 from skytrace.session import run_folder
 from skytrace.sources.tables import read_table
 from skytrace.streaming import speed_layer, tracks, windows
-from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, append_to_files, drain, read_appended
+from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, drain
 
 
-def test_speed_layer_equals_batch_across_restarts(spark, sf_mid):
+def _arrivals(spark, sf_mid):
+    """The landed topic as one file per topic partition, each arriving before
+    the next run of a stream: broker times go back hours between files."""
     staging = run_folder(spark, "test-stream-input")
     msgs = read_table(spark, sf_mid, "live_messages")
-    # Files arrive in broker-time order, as a landing job writes them.
-    split = msgs.selectExpr("percentile_approx(kafka_ts, 0.5) AS t").first().t
-    first, second = msgs.where(F.col("kafka_ts") < split), msgs.where(F.col("kafka_ts") >= split)
-    table = os.path.join(staging, "live_messages.parquet")
-    first.repartition(3).write.parquet(table)
-    paths = StreamPaths.fresh(spark, "test-speed", "serving")
-    from skytrace.sources.tables import stream_table
 
-    def run():
-        rows = speed_layer.serving_stream(stream_table(spark, staging, "live_messages"))
-        drain(append_to_files(rows, paths, REPLAY_TRIGGER))
+    def arrive():
+        for partition in [r[0] for r in msgs.select("kafka_partition").distinct().orderBy(F.desc("kafka_partition")).collect()]:
+            part = msgs.where(F.col("kafka_partition") == partition).coalesce(1)
+            part.write.mode("append").parquet(os.path.join(staging, "live_messages.parquet"))
+            yield
 
-    run()
-    second.repartition(2).write.mode("append").parquet(table)
-    run()
-    run()
-    streamed = read_appended(spark, paths, speed_layer.SERVING_SCHEMA).drop("processed_at")
-    batch_rows = speed_layer.serving_stream(msgs).drop("processed_at")
-    assert streamed.count() == msgs.dropDuplicates(["kafka_partition", "kafka_offset"]).count()
-    assert streamed.exceptAll(batch_rows).count() == 0 and batch_rows.exceptAll(streamed).count() == 0
+    return staging, msgs, arrive()
 
 
-def test_windowed_counts_equal_batch(spark, sf_mid):
-    msgs = read_table(spark, sf_mid, "live_messages")
-    streamed = windows.alert_counts_stream(spark, sf_mid)
-    batch = windows.alert_counts(msgs)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    occ = windows.geofence_occupancy_stream(spark, sf_mid)
-    occ_batch = windows.geofence_occupancy(msgs)
-    assert occ.exceptAll(occ_batch).count() == 0 and occ_batch.exceptAll(occ).count() == 0
-    approx = windows.geofence_occupancy_approx(spark, sf_mid).join(occ, ["window_start", "window_end", "reports"])
-    assert approx.count() == occ.count()
-    assert approx.where(F.abs(F.col("approx_aircraft") - F.col("aircraft")) > F.greatest(F.lit(2), 0.05 * F.col("aircraft"))).count() == 0
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_every_message_is_stored_once_across_restarts(spark, sf_mid):
+    staging, msgs, arrivals = _arrivals(spark, sf_mid)
+    scan, serving = (StreamPaths.fresh(spark, "test-speed", name) for name in ("scan", "serving"))
+    for _ in arrivals:
+        scanned = speed_layer.message_stream_scan(spark, staging, scan)
+        streamed = speed_layer.speed_layer_stream(spark, staging, serving)
+    assert _same(scanned, msgs.distinct())
+    assert _same(streamed.drop("processed_at"), speed_layer.serving_stream(msgs).drop("processed_at"))
+
+
+def test_windowed_counts_equal_batch_across_restarts(spark, sf_mid):
+    staging, msgs, arrivals = _arrivals(spark, sf_mid)
+    paths = [StreamPaths.fresh(spark, "test-windows", name) for name in ("alerts", "occupancy", "approx")]
+    for _ in arrivals:
+        alerts = windows.alert_counts_stream(spark, staging, paths[0])
+        occupancy = windows.geofence_occupancy_stream(spark, staging, paths[1])
+        approx = windows.geofence_occupancy_approx(spark, staging, paths[2])
+    assert _same(alerts, windows.count_alerts(windows.alerting(msgs)))
+    exact = windows.count_occupancy(windows.inside_box(msgs)).select(*occupancy.columns)
+    assert _same(occupancy, exact)
+    both = approx.join(exact, ["window_start", "window_end", "reports"])
+    assert both.count() == exact.count()
+    assert both.where(F.abs(F.col("approx_aircraft") - F.col("aircraft")) > F.greatest(F.lit(2), 0.05 * F.col("aircraft"))).count() == 0
+
+
+def test_altitude_stream_remembers_earlier_micro_batches(spark):
+    import datetime as dt
+    import json
+
+    from skytrace.schemas import LIVE_MESSAGES
+
+    staging = run_folder(spark, "test-altitude-input")
+    paths = StreamPaths.fresh(spark, "test-altitude", "deltas")
+    for minute in range(3):
+        # Made-up messages: two aircraft climbing 60 m a minute.
+        at = dt.datetime(2026, 3, 15, 6, minute, tzinfo=dt.timezone.utc)
+        rows = [
+            (0, 2 * minute + i, at, icao, json.dumps({"timestamp": at.isoformat(), "icao24": icao, "baro_altitude": 1000.0 + 60 * minute}))
+            for i, icao in enumerate(("aaaaaa", "bbbbbb"))
+        ]
+        spark.createDataFrame(rows, LIVE_MESSAGES).coalesce(1).write.mode("append").parquet(os.path.join(staging, "live_messages.parquet"))
+        deltas = tracks.altitude_delta_stream(spark, staging, paths)
+    found = sorted((r.kafka_offset, r.seconds, r.altitude_delta) for r in deltas.collect())
+    assert found == [(0, None, None), (1, None, None)] + [(i, 60, 60.0) for i in range(2, 6)]
 
 
 def test_latest_positions_stream_equals_batch(spark, sf_mid):
@@ -66,8 +93,18 @@ def test_serving_sink_restart_adds_nothing(spark, sf_small):
 
 def test_quarantine_splits_corrupt_messages(spark, sf_mid):
     side = speed_layer.corrupt_message_quarantine(spark, sf_mid)
-    assert side.count() > 0
-    assert side.where(F.col("value").startswith("{") & F.col("value").endswith("}")).count() <= side.count()
+    msgs = read_table(spark, sf_mid, "live_messages").distinct()
+    cut = [r for r in msgs.select("kafka_partition", "kafka_offset", "value").collect() if not _is_object(r.value)]
+    assert {(r.kafka_partition, r.kafka_offset) for r in side.collect()} == {(r.kafka_partition, r.kafka_offset) for r in cut} != set()
+
+
+def _is_object(text):
+    import json
+
+    try:
+        return isinstance(json.loads(text), dict)
+    except (TypeError, ValueError):
+        return False
 
 
 def test_serving_table_reads_prune_to_the_look_back(spark, sf_small):
@@ -85,30 +122,6 @@ def test_serving_table_reads_prune_to_the_look_back(spark, sf_small):
     assert "PartitionFilters" in plan and "processed_hour" in plan
 
 
-def test_window_counts_survive_a_restart(spark, sf_mid):
-    from skytrace.sources.tables import stream_table
-    from skytrace.streaming.runner import read_latest, update_to_log
-
-    staging = run_folder(spark, "test-window-input")
-    table = os.path.join(staging, "live_messages.parquet")
-    msgs = read_table(spark, sf_mid, "live_messages")
-    split = msgs.selectExpr("percentile_approx(kafka_ts, 0.5) AS t").first().t
-    paths = StreamPaths.fresh(spark, "test-window", "alerts")
-
-    def run():
-        counted = windows.alert_counts(stream_table(spark, staging, "live_messages"))
-        drain(update_to_log(counted, paths, REPLAY_TRIGGER))
-
-    msgs.where(F.col("kafka_ts") < split).write.parquet(table)
-    run()
-    msgs.where(F.col("kafka_ts") >= split).write.mode("append").parquet(table)
-    run()
-    run()
-    streamed = read_latest(spark, paths, windows.ALERT_COUNTS_SCHEMA, ["window_start"])
-    batch = windows.alert_counts(msgs)
-    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-
-
 def test_real_time_path_without_replays_is_one_stage(spark, sf_small):
     from skytrace.sources.tables import stream_table
 
@@ -151,7 +164,7 @@ class _State:
     """A stand-in for Spark's GroupState, enough for the altitude step."""
 
     def __init__(self, value=None):
-        self.value, self.hasTimedOut, self.timeout = value, False, None
+        self.value = value
 
     @property
     def exists(self):
@@ -167,11 +180,6 @@ class _State:
     def remove(self):
         self.value = None
 
-    def getCurrentWatermarkMs(self):
-        return 0
-
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
 
 
 def test_altitude_state_across_micro_batches():
