@@ -43,20 +43,23 @@ def recent_flights(serving: DataFrame, view: LiveView) -> DataFrame:
     return ranked.select("rank", KEY, *SERVING_COLUMNS)
 
 
+def current_alerts(serving: DataFrame, view: LiveView) -> DataFrame:
+    """All alerting rows processed in the alert look-back."""
+    return serving_scan(serving, view.as_of, view.alerts_lookback).where(F.col("descent_alert"))
+
+
 def recent_alerts(serving: DataFrame, view: LiveView) -> DataFrame:
     """All alerting rows processed in the alert look-back, steepest first,
     with their 1-based ``rank``.  Uncapped, so ranked without a single
     partition."""
-    alerts = serving_scan(serving, view.as_of, view.alerts_lookback).where(F.col("descent_alert"))
-    ranked = global_rank(alerts, [F.col("descent_rate").desc(), F.col(KEY).asc()])
+    ranked = global_rank(current_alerts(serving, view), [F.col("descent_rate").desc(), F.col(KEY).asc()])
     return ranked.select("rank", KEY, *SERVING_COLUMNS)
 
 
 def top_alerts(serving: DataFrame, view: LiveView) -> DataFrame:
     """The alert panel: the ``panel_size`` steepest recent alerts."""
     order = [F.col("descent_rate").desc(), F.col(KEY).asc()]
-    alerts = serving_scan(serving, view.as_of, view.alerts_lookback).where(F.col("descent_alert"))
-    top = alerts.orderBy(*order).limit(view.panel_size)
+    top = current_alerts(serving, view).orderBy(*order).limit(view.panel_size)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", KEY, "callsign", "altitude", "descent_rate", "origin_country")
 

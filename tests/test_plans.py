@@ -9,7 +9,8 @@ import io
 
 import pytest
 
-from skytrace.plans import batch
+from skytrace.operators import live
+from skytrace.plans import batch, replay
 
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(batch, inspect.isfunction)
@@ -33,7 +34,12 @@ def test_batch_jobs_run_no_python(spark, sf_small, name):
 
 @pytest.mark.parametrize("name", ["recent_flights", "recent_alerts", "top_alerts", "serving_scan", "map_markers"])
 def test_live_view_pushes_the_time_range(spark, sf_small, name):
-    plan = _plan(getattr(batch, name)(spark, sf_small))
+    view = replay.LIVE_VIEW
+    if name == "recent_alerts":  # stores its rows while ranking, so its input is looked at
+        df = live.current_alerts(batch._serving_near(spark, sf_small, view, view.alerts_lookback), view)
+    else:
+        df = getattr(batch, name)(spark, sf_small)
+    plan = _plan(df)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("GreaterThanOrEqual(poll_time" in line and "LessThanOrEqual(poll_time" in line for line in pushed)
 
