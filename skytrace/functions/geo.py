@@ -17,8 +17,3 @@ def in_box(latitude: Column, longitude: Column, box: Box) -> Column:
         & (longitude >= F.lit(box.lon_min))
         & (longitude <= F.lit(box.lon_max))
     )
-
-
-def strictly_in_box(latitude: Column, longitude: Column, box: Box) -> Column:
-    """Like :func:`in_box` but NULL coordinates count as outside."""
-    return F.coalesce(in_box(latitude, longitude, box), F.lit(False))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.text import normalize_callsign as clean_callsign
 from skytrace.functions.timeutil import ts_literal
-from skytrace.operators import enrich, health, ingest, live, reports, tracks
+from skytrace.operators import enrich, forecast, health, ingest, live, outages, reports, separation, tracks
 from skytrace.plans import replay
-from skytrace.session import use_utc
+from skytrace.plans.store import TableStore
+from skytrace.session import run_folder, use_utc
 from skytrace.settings import TRIGGER_SECONDS, LiveView
 from skytrace.sources import archive, captures
 from skytrace.sources.messages import distinct_messages, parse_messages as parse, with_event_time
@@ -172,11 +173,17 @@ def map_markers(spark: SparkSession, data_dir: str, view: LiveView = replay.LIVE
     return live.map_markers(_serving_near(spark, data_dir, view, view.flights_lookback), view)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, view: LiveView = replay.LIVE_VIEW) -> DataFrame:
-    """Headline row of one dashboard refresh (markers and the alert panel
-    are built by :func:`skytrace.operators.live.dashboard_refresh` too)."""
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, view: LiveView = replay.LIVE_VIEW, store: TableStore | None = None
+) -> DataFrame:
+    """One dashboard refresh: stores the map markers and the alert panel as
+    tables ``markers`` and ``alert_panel``, and returns the headline row."""
+    store = store or TableStore(spark, run_folder(spark, "dashboard"))
     lookback = max(view.flights_lookback, view.alerts_lookback)
-    return live.dashboard_refresh(_serving_near(spark, data_dir, view, lookback), view).headline
+    refresh = live.dashboard_refresh(_serving_near(spark, data_dir, view, lookback), view)
+    store.replace_folder(refresh.markers, "markers")
+    store.replace_folder(refresh.alert_panel, "alert_panel")
+    return refresh.headline
 
 
 # --- reports ------------------------------------------------------------------
@@ -353,3 +360,24 @@ def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def approach_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report of every descent episode with its time from the start."""
     return tracks.approach_profiles(_reports(spark, data_dir))
+
+
+def separation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters of two airborne aircraft closer than the separation minima."""
+    return separation.separation_conflicts(_reports(spark, data_dir))
+
+
+def altitude_forecast(spark: SparkSession, data_dir: str, cut: dt.datetime = replay.FORECAST_CUT) -> DataFrame:
+    """Altitudes five minutes ahead for the reports from ``cut`` on."""
+    return forecast.altitude_forecast(_reports(spark, data_dir), cut)
+
+
+def outage_alerts(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = replay.OUTAGES_AS_OF, store: TableStore | None = None
+) -> DataFrame:
+    """One alert per outage of the API or the topic.  A rerun replaces the
+    stored alerts, so none is raised twice and an open one gets its end."""
+    store = store or TableStore(spark, run_folder(spark, "outages"))
+    found = outages.api_outages(_polls(spark, data_dir)).unionByName(outages.topic_outages(_messages(spark, data_dir), as_of))
+    store.replace_folder(found, "outages")
+    return store.read("outages", found.schema)

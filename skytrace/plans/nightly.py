@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from skytrace.functions.records import json_object
 from skytrace.functions.timeutil import utc_date
 from skytrace.operators import reports
-from skytrace.plans import replay
+from skytrace.plans import archive_jobs, replay
 from skytrace.plans.store import TableStore
 from skytrace.session import remove_own_folder, run_folder, use_utc
 from skytrace.sources import archive
@@ -74,7 +74,7 @@ def yesterday_utc(now: dt.datetime | None = None) -> dt.date:
 def _folders_of(objects: DataFrame, run_dates: Iterable[dt.date]) -> DataFrame:
     days = sorted(set(run_dates))
     pattern = "|".join(f"({d:%Y/%m/%d})" for d in days)
-    return objects.where(F.col("object_key").rlike(rf"^[^/]+/({pattern})/"))
+    return objects.where(F.col("object_key").rlike(rf"{archive.NODE}({pattern})/"))
 
 
 def run_nightly(
@@ -190,3 +190,19 @@ def nightly_from_files(spark: SparkSession, archive_root: str, run_date: dt.date
     go to the store at ``store_root``."""
     objects = archive.read_archive_files(spark, archive_root, run_date)
     return run_nightly(spark, objects, [run_date], TableStore(spark, store_root))
+
+
+def collect_to_report(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The whole cold path: archive the captured polls, then run the nightly
+    reports of every folder date on the archive as stored.  Returns the
+    country reports of all runs; a later call with the same ``store`` adds
+    its polls to the archive."""
+    use_utc(spark)
+    store = store or nightly_store(spark)
+    archive_jobs.write_raw_archive(read_table(spark, data_dir, "poll_captures"), store)
+    stored = store.read("raw", archive_jobs.RAW_SCHEMA)
+    # One row per archived day, from the folder names.
+    days = [dt.date(int(r.year), int(r.month), int(r.day)) for r in stored.select("year", "month", "day").distinct().collect()]
+    if days:
+        run_nightly(spark, archive_jobs.latest_objects(stored), days, store)
+    return read_country_report(store)

@@ -24,3 +24,12 @@ BACKFILL_TO = dt.date(2026, 3, 16)
 TOPIC_AS_OF = utc(2026, 3, 16, 2, 0, 0)
 
 LIVE_VIEW = LiveView(as_of=LIVE_AS_OF)
+
+# From this instant on the live topic counts, before it the archive.
+LAYER_CUT = utc(2026, 3, 16)
+
+# The instant outages are looked for at in a replay.
+OUTAGES_AS_OF = utc(2026, 3, 16, 6, 0, 0)
+
+# Forecasts learn from reports before this instant and are made from then on.
+FORECAST_CUT = utc(2026, 3, 15, 18, 0, 0)

@@ -1,5 +1,5 @@
 """The raw snapshot archive: one JSON object per poll under
-``<node>/YYYY/MM/DD/HH/flights_MMSS.json``.
+``YYYY/MM/DD/HH/flights_MMSS.json``, with or without a node folder before it.
 
 Two envelopes share the folders: positional ``{"time": ..., "states":
 [[17 slots], ...]}`` and records ``{"states": [{"timestamp": ..., ...}]}``.
@@ -26,8 +26,9 @@ from skytrace.functions.timeutil import parse_iso_utc
 from skytrace.schemas import ARCHIVE_OBJECTS, MESSAGE_SCHEMA, STATE_FIELD_NAMES
 from skytrace.sources.captures import typed_field
 
-# <node>/YYYY/MM/DD/HH/<file>: the folders after the node folder.
-KEY_PATTERN = r"^[^/]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
+# [<node>/]YYYY/MM/DD/HH/<file>: the folders after the node folder, if any.
+NODE = r"^(?:[^/]+/)?"
+KEY_PATTERN = NODE + r"([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/"
 
 
 def folder_date(key: Column) -> Column:
@@ -44,7 +45,7 @@ def folder_hour(key: Column) -> Column:
 
 def day_key_pattern(day: dt.date) -> str:
     """A regular expression matching the keys of one day's folders."""
-    return rf"^[^/]+/{day:%Y/%m/%d}/"
+    return rf"{NODE}{day:%Y/%m/%d}/"
 
 
 def read_archive_files(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
@@ -52,16 +53,21 @@ def read_archive_files(spark: SparkSession, root: str, day: dt.date | None = Non
     ``(object_key, size_bytes, last_modified, body)``.  With ``day`` only
     that day's folders are listed.  A missing folder gives an empty frame;
     any other read error is raised."""
-    pattern = posixpath.join(root, "*", f"{day:%Y/%m/%d}" if day else "*/*/*", "*", "*.json")
+    folders = posixpath.join(f"{day:%Y/%m/%d}" if day else "[0-9]*/[0-9]*/[0-9]*", "*", "*.json")
+    with_node = _files(spark, posixpath.join(root, "*", folders), levels=6)
+    return _files(spark, posixpath.join(root, folders), levels=5).unionByName(with_node)
+
+
+def _files(spark: SparkSession, pattern: str, levels: int) -> DataFrame:
+    """The files of a pattern, keyed by the last ``levels`` parts of their path."""
     try:
         files = spark.read.format("binaryFile").load(pattern)
     except AnalysisException as err:
         if (err.getCondition() or "").startswith("PATH_NOT_FOUND"):
             return spark.createDataFrame([], ARCHIVE_OBJECTS)
         raise
-    rel = F.regexp_extract(F.col("path"), r"([^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+)$", 1)
     return files.select(
-        rel.alias("object_key"),
+        F.substring_index("path", "/", -levels).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
@@ -119,7 +125,7 @@ def archive_manifest(objects: DataFrame) -> DataFrame:
     )
 
 
-def decode_archive(objects: DataFrame) -> DataFrame:
+def decode_archive(objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every non-null state element of every readable object, typed.
 
     An array element is a positional vector: slots map in order (missing
@@ -127,18 +133,19 @@ def decode_archive(objects: DataFrame) -> DataFrame:
     Any other element is read as a record: fields by name, with its own
     ``timestamp`` text read as UTC.  Text is kept as stored and NULL
     ``icao24`` is kept.  Columns: ``object_key``, ``state_index``,
-    ``folder_date``, ``folder_hour``, ``snapshot_time`` and the 17 fields.
+    ``folder_date``, ``folder_hour``, ``snapshot_time``, the 17 fields and the
+    object's ``keep`` columns.
     """
     docs = with_document(objects).where(F.col("_states").isNotNull())
     elements = docs.select(
-        "object_key",
+        "object_key", *keep,
         typed_field(F.col("_doc"), "time", "bigint").alias("_time"),
         F.posexplode("_states").alias("state_index", "_e"),
     ).where(~F.is_variant_null("_e"))
     vector = as_vector(F.col("_e"))
     with_vector = elements.withColumn("_v", vector)
     parsed = with_vector.select(
-        "object_key", "state_index", "_time", F.col("_v").isNotNull().alias("_positional"),
+        "object_key", *keep, "state_index", "_time", F.col("_v").isNotNull().alias("_positional"),
         decode_element(F.col("_v"), F.col("_e")).alias("r"),
     )
     snapshot = F.when(F.col("_positional"), F.timestamp_seconds(F.col("_time"))).otherwise(
@@ -151,6 +158,7 @@ def decode_archive(objects: DataFrame) -> DataFrame:
         folder_hour(F.col("object_key")).alias("folder_hour"),
         snapshot.alias("snapshot_time"),
         *[F.col("r")[name].alias(name) for name in STATE_FIELD_NAMES],
+        *keep,
     )
 
 

@@ -17,15 +17,26 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from skytrace.functions.records import encode_record
 from skytrace.functions.text import normalize_callsign
-from skytrace.plans.archive_jobs import object_key
+from skytrace.operators.enrich import serving_rows
+from skytrace.plans.archive_jobs import RAW_SCHEMA, latest_objects, object_key
 from skytrace.schemas import STATE_FIELDS
 from skytrace.session import run_folder, use_utc
 from skytrace.sources import captures
+from skytrace.sources.messages import parse_messages, with_event_time
 from skytrace.sources.tables import stream_table
-from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, append_to_files, drain, read_appended
+from skytrace.streaming.runner import (
+    PRODUCTION_TRIGGER,
+    REPLAY_TRIGGER,
+    StreamPaths,
+    append_to_files,
+    drain,
+    read_appended,
+)
+from skytrace.streaming.speed_layer import SERVING_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -87,10 +98,16 @@ def raw_archive_rows(polls: DataFrame) -> DataFrame:
     return kept.select(
         object_key(ts).alias("object_key"), "poll_id", "fetched_at", F.col("payload").alias("body"),
         F.date_format(ts, "yyyy").alias("year"), F.date_format(ts, "MM").alias("month"),
-        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"),
+        F.date_format(ts, "dd").alias("day"), F.date_format(ts, "HH").alias("hour"), F.lit("stream").alias("run"),
     )
 
 
+def collected_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The raw archive that :func:`ingest_fanout` keeps under ``root``; of two
+    polls with one key the later capture counts."""
+    return latest_objects(read_appended(spark, StreamPaths.under(root, "archive"), RAW_SCHEMA))
+
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("poll_id", T.LongType()),
@@ -132,3 +149,41 @@ def ingest_fanout(spark: SparkSession, data_dir: str, root: str | None = None) -
     if errors:
         raise errors[0]
     return read_appended(spark, topic, MESSAGE_SCHEMA).drop("msg_key", "value")
+
+
+TOPIC_SCHEMA = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name in ("poll_id", "state_index", "msg_key", "value")])
+
+PUBLISHED_SERVING_SCHEMA = T.StructType(SERVING_SCHEMA.fields[2:])
+
+
+def publish_to_kafka(polls: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Start the collector stream into the live topic (needs the
+    spark-sql-kafka package): keyed by aircraft, every write acknowledged by
+    all replicas."""
+    messages = fanout_messages(polls).select(F.col("msg_key").alias("key"), "value")
+    return (
+        messages.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("kafka.acks", "all")
+        .option("kafka.enable.idempotence", "true")
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**PRODUCTION_TRIGGER)
+        .start()
+    )
+
+
+def collect_to_serving(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole hot path: one stream publishes the captured polls to a landed
+    topic, another turns that topic's messages into serving rows.  Each file
+    sink commits a micro-batch once, so both go on where they stopped when
+    called again with the same ``root``."""
+    use_utc(spark)
+    root = root or run_folder(spark, "collect-to-serving")
+    topic, serving = StreamPaths.under(root, "topic"), StreamPaths.under(root, "serving")
+    polls = stream_table(spark, data_dir, "poll_captures")
+    drain(append_to_files(fanout_messages(polls).select(*TOPIC_SCHEMA.fieldNames()), topic, REPLAY_TRIGGER))
+    published = spark.readStream.schema(TOPIC_SCHEMA).parquet(topic.output)
+    parsed = with_event_time(parse_messages(published, keep=()))
+    drain(append_to_files(serving_rows(parsed, event_time="event_time", keep=()), serving, REPLAY_TRIGGER))
+    return read_appended(spark, serving, PUBLISHED_SERVING_SCHEMA)
