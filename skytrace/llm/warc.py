@@ -9,11 +9,14 @@ payloads, the earliest is the response and later ones revisit it.
 WARC records end with two line breaks, so Spark's text writer, told to
 separate rows by them, writes valid archives with its usual commit protocol.
 Files, gzipped or not, are read whole and split by declared lengths, never by
-searching.
+searching.  They are read twice: first for digests alone, which tell the
+revisits, then to convert each file with the list of its own.  So payloads are
+never staged or shuffled by themselves.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import uuid
@@ -34,7 +37,7 @@ LEAST_REVISIT = 100
 RECORDS_PER_FILE = 1_000
 BREAK = "\r\n\r\n"
 
-CAPTURES = "file string, offset bigint, url string, ip string, date string, type string, headers binary, payload binary"
+REPEATABLE = "file string, offset bigint, date string, payload_digest string"
 RECORDS = "record_id string, type string, target string, date string, refers_to string, payload_digest string, headers binary, payload binary"
 
 
@@ -101,62 +104,69 @@ def _plain(content: bytes) -> bytes:
     return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
 
 
-def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows = [
-                (file, offset, header["url"], header["ip"], header["date"], header["type"], *split_http(body))
-                for offset, header, body in parse_arc(_plain(content))
-            ]
-            yield _table(rows, CAPTURES)
-
-
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The captures in all ARC files of a folder."""
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(_captures, CAPTURES)
+    """The ARC files of a folder: ``path`` and ``content``."""
+    return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def record_id(key: str | None) -> str:
+def record_id(file: str, offset: int) -> str:
     """The same identifier for the same place in the same archive."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, key or '')}>"
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{file}#{offset}')}>"
+
+
+def warc_date(date: str) -> str:
+    """An ARC date as WARC writes it; one that is no date counts as 1970."""
+    try:
+        return dt.datetime.strptime(date, "%Y%m%d%H%M%S").isoformat() + "Z"
+    except ValueError:
+        return "1970-01-01T00:00:00Z"
+
+
+def _repeatable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place, date and digest of the captures that may be or have revisits."""
+    for batch in batches:
+        for file, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            rows = []
+            for offset, header, body in parse_arc(_plain(content)):
+                payload = split_http(body)[1]
+                if header["url"] and len(payload) >= LEAST_REVISIT:
+                    rows.append((file, offset, warc_date(header["date"]), hashlib.sha256(payload).hexdigest()))
+            yield _table(rows, REPEATABLE)
+
+
+def _converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file, content, revisits in zip(*(batch.column(c).to_pylist() for c in ("path", "content", "revisits"))):
+            first = {r["offset"]: record_id(r["first"]["file"], r["first"]["offset"]) for r in revisits or ()}
+            rows = []
+            for offset, header, body in parse_arc(_plain(content)):
+                headers, payload = split_http(body)
+                digest, refers_to = hashlib.sha256(payload).hexdigest(), first.get(offset)
+                kind = "revisit" if refers_to else "response" if header["url"] else "resource"
+                target = header["url"] or f"urn:arc:{offset}"
+                rows.append(
+                    (record_id(file, offset), kind, target, warc_date(header["date"]), refers_to, digest, headers, b"" if refers_to else payload)
+                )
+            yield _table(rows, RECORDS)
 
 
-def to_records(captures: DataFrame) -> DataFrame:
-    """WARC records of ARC captures.
+def to_records(files: DataFrame) -> DataFrame:
+    """WARC records of the captures in ARC files (``path``, ``content``).
 
     Payloads of at least ``LEAST_REVISIT`` bytes that occur more than once are
     stored with their earliest capture (ties: by file and offset); the others
     refer to it.  Captures without a URL become ``resource`` records."""
-    make_id = F.udf(record_id, "string")
-    date = F.date_format(F.try_to_timestamp("date", F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = staged(
-        captures.withColumn("record_id", make_id(F.concat_ws("#", "file", "offset")))
-        .withColumn("payload_digest", F.sha2("payload", 256))
-        .withColumn("size", F.octet_length("payload"))
-        .withColumn("date", F.coalesce(date, F.lit("1970-01-01T00:00:00Z"))),
-        "captures",
-    )
-    order = F.struct("date", "file", "offset", "record_id")
+    places = staged(files.mapInArrow(_repeatable, REPEATABLE), "digests")
     repeated = (
-        records.where((F.col("size") >= LEAST_REVISIT) & (F.col("url") != ""))
-        .groupBy("payload_digest")
-        .agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("captures"))
+        places.groupBy("payload_digest")
+        .agg(F.min(F.struct("date", "file", "offset")).alias("first"), F.count(F.lit(1)).alias("captures"))
         .where("captures > 1")
-        .select("payload_digest", F.col("first.record_id").alias("refers_to"))
-    )
-    linked = records.join(repeated, "payload_digest", "left")
-    revisit = (F.col("refers_to") != F.col("record_id")) & (F.col("url") != "") & (F.col("size") >= LEAST_REVISIT)
-    revisit = F.coalesce(revisit, F.lit(False))
-    return linked.select(
-        "record_id",
-        F.when(revisit, "revisit").when(F.col("url") == "", "resource").otherwise("response").alias("type"),
-        F.when(F.col("url") == "", F.concat(F.lit("urn:arc:"), F.col("offset"))).otherwise(F.col("url")).alias("target"),
-        "date",
-        F.when(revisit, F.col("refers_to")).alias("refers_to"),
-        "payload_digest",
-        "headers",
-        F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
+        .select("payload_digest", "first")
     )
+    later = places.join(repeated, "payload_digest").where((F.col("file") != F.col("first.file")) | (F.col("offset") != F.col("first.offset")))
+    # A file's list is never longer than the file itself.
+    revisits = later.groupBy(F.col("file").alias("path")).agg(F.collect_list(F.struct("offset", "first")).alias("revisits"))
+    return files.join(staged(revisits, "revisits"), "path", "left").mapInArrow(_converted, RECORDS)
 
 
 def write_warc(records: DataFrame, path: str) -> None:

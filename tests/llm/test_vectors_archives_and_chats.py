@@ -41,7 +41,7 @@ def test_archives_convert_and_read_back(spark):
     page = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + b"line\r\n\r\n\xff\x00" * 20
     first = [("http://a/", "20010101000002", page), ("http://b/", "20010101000001", page), ("http://c/", "20010101000003", b"")]
     files = [("one", _arc(1, first) + b"\ndamaged bytes\n"), ("two", _arc(2, first[:1]))]
-    raw = spark.createDataFrame(files, "path string, content binary").mapInArrow(warc._captures, warc.CAPTURES)
+    raw = spark.createDataFrame(files, "path string, content binary")
     folder = run_folder(spark, "test-warc")
     warc.write_warc(warc.to_records(raw), folder)
     rows = warc.read_warc(spark, folder).collect()
