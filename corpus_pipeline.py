@@ -9,7 +9,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytrace.llm import decontamination, near_duplicates, packing, toxicity
 from skytrace.llm.jobs import CATEGORIES, TOXIC_FROM, quality_categories
@@ -21,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain does not find toxic."""
     labels = quality_categories(spark.read.parquet(table_path(sf_dir, "labels")))
     chain = toxicity.train(docs, labels, CATEGORIES)
-    return toxicity.scored(docs, chain).where(F.col("toxicity.toxic") < TOXIC_FROM).select(docs.columns)
+    return toxicity.without_toxic(docs, chain, "toxic", TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

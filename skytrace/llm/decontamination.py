@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrace.llm.near_duplicates import text_key
+from skytrace.llm.near_duplicates import keyed_rows, text_key
 from skytrace.llm.staging import staged
 from skytrace.llm.words import mix
 
@@ -192,7 +192,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item."""
+    """``docs`` without the rows whose text holds a benchmark item.  Rows with
+    null and empty texts stay; other columns may have any name."""
     keys = staged(benchmark_matches(docs, benchmark, text).select("text_key").distinct(), "matches")
-    keyed = docs.withColumn("__key", text_key(F.col(text)))
-    return keyed.join(keys.withColumnRenamed("text_key", "__key"), "__key", "left_anti").select(docs.columns)
+    return keyed_rows(docs, text).join(keys, "text_key", "left_anti").select("row.*")

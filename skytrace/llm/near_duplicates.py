@@ -170,6 +170,12 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(text.cast("binary")))
 
 
+def keyed_rows(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` as two columns, whole rows (``row``) and ``text_key``, so that
+    none of its column names can clash in joins."""
+    return docs.select(F.struct("*").alias("row"), text_key(F.col(text)).alias("text_key"))
+
+
 def duplicate_classes(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per distinct text of ``docs``: ``text_key``, ``n_shingles``, ``node``
     (its shingle set) and ``component`` (the same for all linked sets).
@@ -230,13 +236,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest id,
-    null ids last.  Rows without words are all kept."""
+    null ids last.  Rows without words are all kept.  Other columns may have any
+    name."""
     classes = staged(duplicate_classes(docs, percent, doc_id, text), "classes")
-    keyed = docs.withColumn("__key", text_key(F.col(text)))
-    ids = keyed.select(F.col(doc_id).alias("__id"), "__key").join(classes, F.col("__key") == F.col("text_key"))
+    rows = keyed_rows(docs, text).withColumn("id", F.col("row")[doc_id])
     # Order: rows with an id first, then by id, then by text.
-    first = F.min(F.struct(F.col("__id").isNull(), "__id", "__key"))
-    winners = ids.groupBy("component").agg(first.alias("w")).select("w.__id", F.col("w.__key").alias("__winner"))
-    wordless = keyed.join(classes.select(F.col("text_key").alias("__key")), "__key", "left_anti").select(docs.columns)
-    kept = keyed.join(winners, (F.col("__key") == F.col("__winner")) & F.col(doc_id).eqNullSafe(F.col("__id")))
-    return kept.dropDuplicates(["__key"]).select(docs.columns).unionByName(wordless)
+    first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
+    winners = rows.select("id", "text_key").join(classes, "text_key").groupBy("component").agg(first)
+    winners = winners.select(F.col("first.id").alias("winner_id"), F.col("first.text_key").alias("winner_key"))
+    wins = (F.col("text_key") == F.col("winner_key")) & F.col("id").eqNullSafe(F.col("winner_id"))
+    kept = rows.join(winners, wins, "left_semi").dropDuplicates(["text_key"])
+    wordless = rows.join(classes, "text_key", "left_anti")
+    return kept.unionByName(wordless).select("row.*")

@@ -180,7 +180,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], doc_id:
 
 def scored(docs: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``: a struct of one probability per category.
-    Null and empty texts have no features and get the chain's base rates."""
+    Null and empty texts have no features and get the chain's base rates.  A
+    column ``toxicity`` that ``docs`` has already is replaced."""
     model = docs.sparkSession.sparkContext.broadcast(chain)
 
     @F.pandas_udf(", ".join(f"`{c}` double" for c in chain.categories))
@@ -193,3 +194,10 @@ def scored(docs: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFra
             yield pd.DataFrame(chain.predict(rows), columns=list(chain.categories))
 
     return docs.withColumn("toxicity", probabilities(F.col(text)))
+
+
+def without_toxic(docs: DataFrame, chain: ToxicityChain, category: str, threshold: float = 0.5, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose probability of ``category`` reaches
+    ``threshold``.  Columns may have any name."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    return scored(rows, chain).where(F.col("toxicity")[category] < threshold).select("row.*")

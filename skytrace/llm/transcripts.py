@@ -133,7 +133,8 @@ def fit(labelled: DataFrame) -> SpeakerModel:
 def parsed(transcripts: DataFrame, model: SpeakerModel, text: str = "transcript") -> DataFrame:
     """``transcripts`` with ``turns``, an array of ``role`` and ``text``, and
     ``chat``, the canonical rendering.  Null texts and texts without lines
-    have no turns and an empty rendering."""
+    have no turns and an empty rendering.  Columns of these two names are
+    replaced."""
 
     @F.pandas_udf("array<struct<role: string, text: string>>")
     def parse(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
