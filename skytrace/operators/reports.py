@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 from skytrace.functions.text import airline_code, normalize_callsign
 from skytrace.functions.timeutil import utc_date, utc_hour, week_start
 
-# Relative standard deviation of the approximate distinct counts: the
-# sketches stay within a few percent of the exact count.
-APPROX_RSD = 0.01
+# Sketches of 2^14 registers: a standard error of 0.8 % for large groups.
+# Small groups keep a short list instead, which is cheap and nearly exact.
+SKETCH_BITS = 14
+
+
+def approx_distinct(column: str, bits: int = SKETCH_BITS) -> Column:
+    """Approximate number of distinct non-null values, a HyperLogLog sketch."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits))
 
 
 def _dated(df: DataFrame, time_col: str) -> DataFrame:
@@ -34,12 +40,12 @@ def country_traffic(df: DataFrame, time_col: str = "poll_time", keys: tuple[str,
     )
 
 
-def approx_country_traffic(df: DataFrame, time_col: str = "poll_time", rsd: float = APPROX_RSD) -> DataFrame:
-    """:func:`country_traffic` with a HyperLogLog++ aircraft count: one
+def approx_country_traffic(df: DataFrame, time_col: str = "poll_time") -> DataFrame:
+    """:func:`country_traffic` with a HyperLogLog aircraft count: one
     shuffle of small sketches instead of a shuffle of ``(group, aircraft)``
     pairs."""
     return _dated(df, time_col).groupBy("analysis_date", "origin_country").agg(
-        F.approx_count_distinct("icao24", rsd).alias("approx_aircraft"),
+        approx_distinct("icao24").alias("approx_aircraft"),
         F.count(F.lit(1)).alias("total_positions"),
     )
 
@@ -59,7 +65,7 @@ def hourly_density(df: DataFrame, time_col: str = "poll_time", keys: tuple[str,
     return out.withColumn("avg_density", F.col("flight_count") / F.lit(3600.0))
 
 
-def approx_hourly_density(df: DataFrame, time_col: str = "poll_time", rsd: float = APPROX_RSD) -> DataFrame:
+def approx_hourly_density(df: DataFrame, time_col: str = "poll_time") -> DataFrame:
     """:func:`hourly_density` with an approximate aircraft count."""
     out = (
         _dated(df, time_col)
@@ -67,7 +73,7 @@ def approx_hourly_density(df: DataFrame, time_col: str = "poll_time", rsd: float
         .groupBy("analysis_date", "hour")
         .agg(
             F.count(F.lit(1)).alias("flight_count"),
-            F.approx_count_distinct("icao24", rsd).alias("approx_aircraft"),
+            approx_distinct("icao24").alias("approx_aircraft"),
         )
     )
     return out.withColumn("avg_density", F.col("flight_count") / F.lit(3600.0))
