@@ -130,6 +130,6 @@ def prefer_scraped_states(polls: DataFrame) -> DataFrame:
     """Per poll, the source of its states: the saved page when it yields any
     row, else the API payload when it keeps any vector; polls with neither
     are dropped."""
-    return with_state_sources(polls).where(F.col("source").isNotNull()).select(
-        "poll_id", "collector", "source", "n_states"
-    )
+    chosen = F.when(F.col("source").isNotNull(), F.array(F.struct("source", "n_states")))
+    # A filter would be pushed below the parsing and repeat it.
+    return with_state_sources(polls).select("poll_id", "collector", F.inline(chosen))

@@ -72,7 +72,8 @@ def _page_state(row: Column, capture_seconds: Column) -> Column:
 
 def fanout_messages(polls: DataFrame) -> DataFrame:
     """One message per chosen state of each poll, with its key and text."""
-    sourced = captures.with_state_sources(polls).where(F.col("source").isNotNull())
+    # Polls without states explode into nothing; a filter would parse them twice.
+    sourced = captures.with_state_sources(polls)
     capture_seconds = F.unix_seconds(F.col("fetched_at"))
     states = F.when(
         F.col("source") == "html", F.transform("_page_rows", lambda r: _page_state(r, capture_seconds))

@@ -11,6 +11,8 @@ import pytest
 
 from skytrace.operators import live
 from skytrace.plans import batch, replay
+from skytrace.sources.tables import read_table
+from skytrace.streaming import fanout
 
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(batch, inspect.isfunction)
@@ -48,3 +50,9 @@ def test_reports_read_only_their_columns(spark, sf_small):
     plan = _plan(batch.country_traffic(spark, sf_small))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas == ["ReadSchema: struct<poll_time:timestamp,icao24:string,origin_country:string>"]
+
+
+def test_saved_pages_are_parsed_once(spark, sf_small):
+    polls = read_table(spark, sf_small, "poll_captures")
+    for df in (batch.prefer_scraped_states(spark, sf_small), fanout.fanout_messages(polls)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("<tr") == 1
