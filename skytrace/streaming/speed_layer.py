@@ -10,6 +10,7 @@ copy of the topic are left out where the rows are stored.
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from skytrace.functions.timeutil import ts_literal
 from skytrace.schemas import LIVE_MESSAGES
 from skytrace.session import run_folder, use_utc
 from skytrace.sources.messages import distinct_messages, is_corrupt, kafka_messages, parse_messages, with_event_time
-from skytrace.sources.tables import stream_table
+from skytrace.sources.tables import read_table, stream_table
 from skytrace.streaming.runner import (
     PRODUCTION_TRIGGER,
     REPLAY_TRIGGER,
@@ -176,15 +177,22 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str, root: str | N
     return read_appended(spark, side, CORRUPT_SCHEMA)
 
 
-def serving_sink(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Append replayed serving rows (stored reports, each processed by the
-    trigger after its poll) to the serving table from a stream, one file per
-    micro-batch, and read the table back.  A later call with the same
-    ``paths`` goes on from the checkpoint."""
+def serving_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replay stored reports, each processed by the trigger after its poll,
+    into the serving table as a stream.  Rows arrive in files by processing
+    time.  The stream stops when the earlier half is stored, goes on from its
+    checkpoint when the rest has arrived, and the table is read back."""
     use_utc(spark)
-    paths = paths or StreamPaths.fresh(spark, "serving-sink", "serving")
-    for _ in range(2):
-        reports = stream_table(spark, data_dir, "position_reports", max_files_per_trigger=1)
-        rows = serving_rows(reports, processed_at=next_trigger(F.col("poll_time")))
-        drain(append_to_files(rows, paths, REPLAY_TRIGGER))
+    root = root or run_folder(spark, "serving-sink")
+    arrivals, paths = posixpath.join(root, "arrivals"), StreamPaths.under(root, "serving")
+    rows = serving_rows(read_table(spark, data_dir, "position_reports"), processed_at=next_trigger(F.col("poll_time")))
+    second = F.unix_seconds("processed_at")
+    middle = rows.agg(F.percentile_approx(second, 0.5)).first()[0]
+    earlier = F.coalesce(second <= F.lit(middle), F.lit(False))
+    for half in (earlier, ~earlier):
+        rows.where(half).repartitionByRange("processed_at").write.mode("append").parquet(arrivals)
+        arriving = spark.readStream.schema(REPORT_SERVING_SCHEMA).option(
+            "maxFilesPerTrigger", spark.sparkContext.defaultParallelism
+        )
+        drain(append_to_files(arriving.parquet(arrivals), paths, REPLAY_TRIGGER))
     return read_appended(spark, paths, REPORT_SERVING_SCHEMA)

@@ -69,7 +69,7 @@ def latest_positions_stream(spark: SparkSession, data_dir: str, paths: StreamPat
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "latest-positions", "latest")
     latest = latest_positions(stream_table(spark, data_dir, "live_messages"), deduplicate=False)
-    drain(update_to_log(latest, paths, REPLAY_TRIGGER))
+    drain(update_to_log(latest, paths, ["icao24"], REPLAY_TRIGGER))
     return read_latest(spark, paths, LATEST_SCHEMA, ["icao24"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytrace.session import run_folder
 from skytrace.sources.tables import read_table
-from skytrace.streaming import speed_layer, tracks, windows
+from skytrace.streaming import runner, speed_layer, tracks, windows
 from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, drain
 
 
@@ -85,10 +85,27 @@ def test_latest_positions_stream_equals_batch(spark, sf_mid):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_compacted_log_reads_like_the_whole_log(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SUMMARY", 2)
+    staging, msgs, arrivals = _arrivals(spark, sf_mid)
+    paths = StreamPaths.fresh(spark, "test-latest", "latest")
+    for _ in arrivals:
+        streamed = tracks.latest_positions_stream(spark, staging, paths)
+    assert runner.newest_summary(spark, paths) >= 1
+    assert _same(streamed, tracks.latest_positions(msgs))
+    # The older log is pruned by folder.
+    plan = streamed._jdf.queryExecution().executedPlan().toString()
+    assert "(batch_id#" in plan.split("PartitionFilters: [", 1)[1].split("]")[0]
+
+
 def test_serving_sink_restart_adds_nothing(spark, sf_small):
-    stored = speed_layer.serving_sink(spark, sf_small)
+    root = run_folder(spark, "test-serving-sink")
+    stored = speed_layer.serving_sink(spark, sf_small, root)
     assert stored.count() == read_table(spark, sf_small, "position_reports").count()
     assert stored.select("report_id").distinct().count() == stored.count()
+    # The rows came in at least two micro-batches, the earlier half first.
+    batches = sorted(os.listdir(os.path.join(root, "serving", "checkpoint", "commits")))
+    assert {"0", "1"} <= set(batches)
 
 
 def test_quarantine_splits_corrupt_messages(spark, sf_mid):
