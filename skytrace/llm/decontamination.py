@@ -85,7 +85,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     first = ~(name & np.append(False, name[:-1]))
     if not first.all():
         heads = np.flatnonzero(first)
-        slots = np.where(name, np.add.reduceat(slots * np.uint64(3), heads)[np.cumsum(first) - 1], slots)[heads]
+        slots = np.where(name, np.add.reduceat(slots, heads)[np.cumsum(first) - 1], slots)[heads]
         tokens = tokens[heads]
     return tokens, slots
 
