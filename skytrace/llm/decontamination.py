@@ -3,17 +3,20 @@
 A text becomes a template: numbers, units after numbers, and names (words with
 a capital inside a sentence) turn into typed placeholders, consecutive names
 into one; punctuation and case are dropped.  Windows of eight template tokens
-are joined by hash with those of the benchmark.  Windows that keep their
-distance are one occurrence of an item.  It counts when it covers at least
-half of the item and its slots are consistent: each value of the item stands
-for one value of the document, and the other way round, as when a question is
-copied with other numbers or names.
+are joined by hash with those of the benchmark, and so are windows of eight
+plain words, which do not depend on where sentences start.  Windows that keep
+their distance are one occurrence of an item.  It counts when it covers at
+least half of the item and its slots are consistent: each value of the item
+stands for one value of the document, and the other way round, as when a
+question is copied with other numbers or names.  A long run of the item's own
+words counts whatever its slots.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,10 @@ WINDOW = 8
 COVERAGE = 0.5
 # Literal words an occurrence needs, unless its slot values are equal as well.
 LITERALS = 6
+# Words in a row that count whatever the slots: two windows end to end, or this
+# share of a shorter item.
+RUN = 2 * WINDOW
+RUN_SHARE = 0.75
 # Size of the filter that windows pass before the join: one byte a place.
 FILTER_BITS = 22
 MEMORY = 300_000
@@ -66,14 +73,22 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The template tokens of a text and, at placeholders, their values
-    (elsewhere 0)."""
+class Template(NamedTuple):
+    """Template tokens of a text and, at placeholders, their values (elsewhere
+    0); its plain words and the token that each belongs to."""
+
+    tokens: np.ndarray
+    slots: np.ndarray
+    words: np.ndarray
+    owners: np.ndarray
+
+
+def template(text: str | None) -> Template:
     words = (text or "").split()
     codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
     codes = codes[codes != 0]
     if not len(codes):
-        return codes, codes
+        return Template(codes, codes, codes, codes)
     values = codes >> np.uint64(4)
     starts = np.append(True, (codes[:-1] & _ENDS) != 0)
     number = (codes & _IS_NUMBER) != 0
@@ -83,11 +98,12 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     slots = np.where(number | unit | name, values, np.uint64(0))
     # Consecutive names are one placeholder; its value covers all of them.
     first = ~(name & np.append(False, name[:-1]))
+    owners = np.cumsum(first) - 1
     if not first.all():
         heads = np.flatnonzero(first)
-        slots = np.where(name, np.add.reduceat(slots, heads)[np.cumsum(first) - 1], slots)[heads]
+        slots = np.where(name, np.add.reduceat(slots, heads)[owners], slots)[heads]
         tokens = tokens[heads]
-    return tokens, slots
+    return Template(tokens, slots, values, owners)
 
 
 def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
@@ -101,42 +117,95 @@ def _signed(values: np.ndarray) -> list[int]:
     return np.asarray(values, np.uint64).view(np.int64).tolist()
 
 
-WINDOWS = "key binary, width int, place bigint, hash bigint, slots array<bigint>, length int, literals int"
+WINDOWS = "key binary, plain boolean, width int, hash bigint, place int, last int, slots array<bigint>, length int, literals int"
 
 
 def _windows(wanted):
-    """Windows of all texts; with ``wanted``, a broadcast pair of widths and
-    filter, only those that may have a partner."""
+    """Windows of all texts, of template tokens and of plain words; with
+    ``wanted``, a broadcast pair of kinds and filter, only those that may have
+    a partner.  Places are those of template tokens in both kinds."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        widths, table = wanted.value if wanted else (None, None)
+        kinds, table = wanted.value if wanted else (None, None)
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                tokens, slots = template(text)
-                for width in widths if wanted else [min(WINDOW, len(tokens))]:
-                    if not 0 < width <= len(tokens):
+                tokens, slots, words, owners = template(text)
+                for plain, width in kinds if wanted else [(False, min(WINDOW, len(tokens))), (True, min(WINDOW, len(words)))]:
+                    cells = words if plain else tokens
+                    if not 0 < width <= len(cells):
                         continue
-                    hashes = window_hashes(tokens, width)
+                    hashes = window_hashes(cells, width)
                     places = np.flatnonzero(table[hashes >> np.uint64(64 - FILTER_BITS)]) if wanted else range(len(hashes))
-                    for place in places:
-                        part = slots[place : place + width]
-                        filled = part[part != 0]
-                        rows.append((key, width, int(place), int(hashes[place].view(np.int64)), _signed(filled), len(tokens), width - len(filled)))
+                    for at in places:
+                        place, last = (int(owners[at]), int(owners[at + width - 1])) if plain else (int(at), int(at) + width - 1)
+                        part = slots[place : last + 1]
+                        literals = int((part == 0).sum())
+                        # A name at the edge may go on outside, joined with
+                        # words that are not the item's.
+                        kept = part != 0
+                        kept[[0, -1]] &= tokens[[place, last]] != NAME
+                        rows.append((key, plain, width, int(hashes[at].view(np.int64)), place, last, _signed(part[kept]), len(tokens), literals))
             names = [field.split()[0] for field in WINDOWS.split(", ")]
-            types = (pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32())
+            types = (pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int32())
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
     return cut
 
 
+def _longest_run(places: set[int]) -> int:
+    best = run = 0
+    for place in sorted(places):
+        run = run + 1 if place - 1 in places else 1
+        best = max(best, run)
+    return best
+
+
+def _verdict(length: int, parts: list[dict]) -> tuple[float, bool] | None:
+    """Coverage and exactness of an item of ``length`` tokens in an occurrence,
+    None when it does not count."""
+    to_doc, to_item, found, plain, literals = {}, {}, set(), set(), 0
+    consistent = True
+    for part in parts:
+        there, back = dict(to_doc), dict(to_item)
+        consistent = all(there.setdefault(p["item"], p["doc"]) == p["doc"] and back.setdefault(p["doc"], p["item"]) == p["item"] for p in part["slots"])
+        to_doc, to_item, literals = there, back, max(literals, part["literals"])
+        for window in part["windows"]:
+            span = range(window["place"], window["last"] + 1)
+            found.update(span)
+            if window["plain"]:
+                plain.update(span)
+    exact = found == plain
+    # A run of n tokens holds n - edge windows.
+    edge = min(WINDOW, length) - 1
+    enough = len(found) - edge >= COVERAGE * (length - edge)
+    if (enough and consistent and (exact or literals >= LITERALS)) or _longest_run(plain) >= min(RUN, RUN_SHARE * length):
+        return len(found) / length, exact
+    return None
+
+
+JUDGED = "text_key binary, key binary, coverage double, exact boolean"
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            verdict = _verdict(row["length"], row["parts"])
+            if verdict:
+                rows.append((row["text_key"], row["key"], *verdict))
+        columns = list(zip(*rows)) or [()] * 4
+        types = (pa.binary(), pa.binary(), pa.float64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["text_key", "key", "coverage", "exact"])
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
     """Per distinct text of ``docs`` and benchmark item found in it:
-    ``text_key``, ``item_id``, ``coverage`` (share of the item's windows) and
-    ``exact`` (whether all slot values are the item's own).
+    ``text_key``, ``item_id``, ``coverage`` (share of the item's template
+    tokens) and ``exact`` (whether all words found are the item's own).
 
     Null and empty texts match nothing, on either side.  Items with fewer
     than eight template tokens are searched as one window of their length."""
@@ -147,36 +216,33 @@ def benchmark_matches(
     questions = items.select("key", "text").distinct()
     asked = staged(questions.mapInArrow(_windows(None), WINDOWS), "benchmark-windows")
     # Both lists are bounded: by the window size and by the filter's size.
-    widths = [row["width"] for row in asked.select("width").distinct().collect()]
+    kinds = [tuple(row) for row in asked.select("plain", "width").distinct().collect()]
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int")
     table = np.zeros(1 << FILTER_BITS, bool)
     table[asked.select(place.alias("p")).distinct().toPandas()["p"].to_numpy(np.int64)] = True
-    wanted = spark.sparkContext.broadcast((widths, table))
+    wanted = spark.sparkContext.broadcast((kinds, table))
 
     texts = docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     found = staged(texts.mapInArrow(_windows(wanted), WINDOWS), "document-windows")
-    found = found.select(F.col("key").alias("text_key"), F.col("place").alias("at"), "width", "hash", F.col("slots").alias("values")).distinct()
-    pairs = F.arrays_zip(F.col("slots").alias("item"), F.col("values").alias("doc"))
+    found = found.select(F.col("key").alias("text_key"), F.col("place").alias("at"), "plain", "width", "hash", F.col("slots").alias("values")).distinct()
+    # Plain windows hold the item's own values, however the document's were read.
+    pairs = F.arrays_zip(F.col("slots").alias("item"), F.when(F.col("plain"), F.col("slots")).otherwise(F.col("values")).alias("doc"))
     occurrences = (
-        found.join(asked, ["width", "hash"])
+        found.join(asked, ["plain", "width", "hash"])
         .groupBy("text_key", "key", (F.col("at") - F.col("place")).alias("shift"))
         .agg(
-            F.count(F.lit(1)).alias("windows"),
-            F.max(F.col("length") - F.col("width") + 1).alias("possible"),
-            F.max("width").alias("width"),
-            F.max("literals").alias("literals"),
-            # At most one row per window of the item.
-            F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"),
+            F.max("length").alias("length"),
+            F.struct(
+                F.max("literals").alias("literals"),
+                # At most one row per window of the item.
+                F.collect_set(F.struct("plain", "place", "last")).alias("windows"),
+                F.array_distinct(F.flatten(F.collect_list(pairs))).alias("slots"),
+            ).alias("part"),
         )
     )
-    one_to_one = (F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots")) & (
-        F.size(F.array_distinct(F.col("slots.doc"))) == F.size("slots")
-    )
-    exact = F.forall("slots", lambda p: p["item"] == p["doc"])
     matches = (
-        occurrences.withColumn("coverage", F.col("windows") / F.col("possible"))
-        .withColumn("exact", exact)
-        .where((F.col("coverage") >= COVERAGE) & one_to_one & (exact | (F.col("literals") >= LITERALS)))
+        occurrences.select("text_key", "key", "length", F.array("part").alias("parts"))
+        .mapInArrow(_judged, JUDGED)
         .groupBy("text_key", "key")
         .agg(F.max("coverage").alias("coverage"), F.max("exact").alias("exact"))
     )
