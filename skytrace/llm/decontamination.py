@@ -5,11 +5,12 @@ a capital inside a sentence) turn into typed placeholders, consecutive names
 into one; punctuation and case are dropped.  Windows of eight template tokens
 are joined by hash with those of the benchmark, and so are windows of eight
 plain words, which do not depend on where sentences start.  Windows that keep
-their distance are one occurrence of an item.  It counts when it covers at
-least half of the item and its slots are consistent: each value of the item
-stands for one value of the document, and the other way round, as when a
-question is copied with other numbers or names.  A long run of the item's own
-words counts whatever its slots.
+their distance, up to a few words put in or left out, are one occurrence of an
+item.  It counts when it covers half of the item, or a long run of it, and its
+slots are consistent: each value of the item stands for one value of the
+document, and the other way round, as when a question is copied with other
+numbers or names.  A long run of the item's own words counts whatever its
+slots.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.near_duplicates import keyed_rows, text_key
@@ -32,8 +33,11 @@ WINDOW = 8
 COVERAGE = 0.5
 # Literal words an occurrence needs, unless its slot values are equal as well.
 LITERALS = 6
-# Words in a row that count whatever the slots: two windows end to end, or this
-# share of a shorter item.
+# Tokens by which the parts of one occurrence may be shifted against each other.
+REACH = WINDOW
+# Words in a row that count however long the item is: two windows end to end.
+# Whatever the slots, so many of its own words count, or this share of a shorter
+# item.
 RUN = 2 * WINDOW
 RUN_SHARE = 0.75
 # Size of the filter that windows pass before the join: one byte a place.
@@ -164,12 +168,17 @@ def _longest_run(places: set[int]) -> int:
 
 def _verdict(length: int, parts: list[dict]) -> tuple[float, bool] | None:
     """Coverage and exactness of an item of ``length`` tokens in an occurrence,
-    None when it does not count."""
+    None when it does not count.  The first part is the occurrence's own; the
+    others, shifted against it, belong to it as far as their slots agree."""
     to_doc, to_item, found, plain, literals = {}, {}, set(), set(), 0
     consistent = True
     for part in parts:
         there, back = dict(to_doc), dict(to_item)
-        consistent = all(there.setdefault(p["item"], p["doc"]) == p["doc"] and back.setdefault(p["doc"], p["item"]) == p["item"] for p in part["slots"])
+        agrees = all(there.setdefault(p["item"], p["doc"]) == p["doc"] and back.setdefault(p["doc"], p["item"]) == p["item"] for p in part["slots"])
+        if part is parts[0]:
+            consistent = agrees
+        elif not (consistent and agrees):
+            continue
         to_doc, to_item, literals = there, back, max(literals, part["literals"])
         for window in part["windows"]:
             span = range(window["place"], window["last"] + 1)
@@ -177,9 +186,11 @@ def _verdict(length: int, parts: list[dict]) -> tuple[float, bool] | None:
             if window["plain"]:
                 plain.update(span)
     exact = found == plain
-    # A run of n tokens holds n - edge windows.
+    # Half of the item's own words are enough; with other values, it takes half
+    # of the windows, of which a run of n tokens holds n - edge.
     edge = min(WINDOW, length) - 1
-    enough = len(found) - edge >= COVERAGE * (length - edge)
+    needed = int(COVERAGE * length) if exact else edge + COVERAGE * (length - edge)
+    enough = len(found) >= needed or _longest_run(found) >= RUN
     if (enough and consistent and (exact or literals >= LITERALS)) or _longest_run(plain) >= min(RUN, RUN_SHARE * length):
         return len(found) / length, exact
     return None
@@ -192,7 +203,8 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
-            verdict = _verdict(row["length"], row["parts"])
+            near = sorted(row["near"], key=lambda n: (n["shift"] != row["shift"], -len(n["part"]["windows"])))
+            verdict = _verdict(row["length"], [n["part"] for n in near])
             if verdict:
                 rows.append((row["text_key"], row["key"], *verdict))
         columns = list(zip(*rows)) or [()] * 4
@@ -240,8 +252,9 @@ def benchmark_matches(
             ).alias("part"),
         )
     )
+    around = Window.partitionBy("text_key", "key").orderBy("shift").rangeBetween(-REACH, REACH)
     matches = (
-        occurrences.select("text_key", "key", "length", F.array("part").alias("parts"))
+        occurrences.select("text_key", "key", "length", "shift", F.collect_list(F.struct("shift", "part")).over(around).alias("near"))
         .mapInArrow(_judged, JUDGED)
         .groupBy("text_key", "key")
         .agg(F.max("coverage").alias("coverage"), F.max("exact").alias("exact"))
