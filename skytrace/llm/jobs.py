@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytrace.llm import near_duplicates as near
-from skytrace.llm import decontamination, language_model, neighbours, packing, sharding, token_store, toxicity
+from skytrace.llm import decontamination, hard_negatives, language_model, mixing, neighbours, packing, sharding, token_store, toxicity, whitening
+from skytrace.llm.vectors import is_finite
 from skytrace.session import run_folder
 from skytrace.sources.tables import table_path
 
@@ -82,3 +83,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of all documents; one in seven is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.text_scores(_table(spark, data_dir, "documents"), held_out)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of all sources by weight."""
+    plan = mixing.scheduled(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, repeats=2)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector; components count in steps of
+    1/256, so that scores are whole numbers."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    finite = embeddings.where(is_finite("embedding"))
+    rows = hard_negatives.usable_rows(finite.select("vec_id", "label", steps.alias("vector")))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings, on 1/64 steps, along their first 32 principal components."""
+    rows = whitening.usable_vectors(_table(spark, data_dir, "embeddings"))
+    steps = F.transform("vector", lambda x: F.floor(64 * x.cast("double")) + 1_000_000)
+    return whitening.whitened(rows.withColumn("vector", steps), components=32).withColumnRenamed("id", "vec_id")

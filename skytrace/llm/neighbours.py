@@ -31,9 +31,13 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entry: int, queries: np.
     """Per query, the ``beam`` nearest nodes found and their distances.
 
     All queries advance together: each step follows the edges of every
-    query's nearest node not yet visited.  ``edges`` is padded with -1; unit
-    vectors are compared by one minus their dot product."""
+    query's nearest node not yet visited.  A node enters a query's beam once
+    at most, so a search ends however many nodes are equally far away.
+    ``edges`` is padded with -1; unit vectors are compared by one minus their
+    dot product."""
     count = len(queries)
+    seen = np.zeros((count, len(vectors)), bool)
+    seen[:, entry] = True
     found = np.full((count, beam), -1)
     away = np.full((count, beam), np.inf, np.float32)
     found[:, 0], away[:, 0] = entry, 1 - queries @ vectors[entry]
@@ -46,7 +50,9 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, entry: int, queries: np.
         open_[active, nearest] = False
         new = edges[nodes]
         new_away = 1 - np.einsum("qed,qd->qe", vectors[new], queries[active])
-        known = (new[:, :, None] == found[active][:, None, :]).any(axis=2) | (new < 0)
+        known = seen[active[:, None], new] | (new < 0)
+        reached = np.nonzero(~known)
+        seen[active[reached[0]], new[reached]] = True
         new_away[known] = np.inf
         all_found = np.hstack([found[active], new])
         all_away = np.hstack([away[active], new_away])
