@@ -20,10 +20,14 @@ from skytrace.functions.timeutil import utc_date, utc_hour, week_start
 SKETCH_BITS = 14
 
 
-def approx_distinct(column: str, bits: int = SKETCH_BITS) -> Column:
-    """Approximate number of distinct non-null values, a HyperLogLog sketch."""
-    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits))
+def distinct_sketch(column: str, bits: int = SKETCH_BITS) -> Column:
+    """A mergeable HyperLogLog sketch of the distinct non-null values."""
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), bits)
+
+
+def approx_distinct(column: str) -> Column:
+    """Approximate number of distinct non-null values."""
+    return F.hll_sketch_estimate(distinct_sketch(column))
 
 
 def _dated(df: DataFrame, time_col: str) -> DataFrame:

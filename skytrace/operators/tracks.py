@@ -28,6 +28,12 @@ def _seconds_between(later: str, earlier: str):
     return F.floor((F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(1_000_000))
 
 
+def _longer_than(seconds: int):
+    """Whether more than ``seconds``, to the microsecond, have passed since the
+    previous report."""
+    return F.unix_micros("poll_time") - F.unix_micros("prev_poll_time") > seconds * 1_000_000
+
+
 def altitude_delta(df: DataFrame, max_gap_seconds: int = 300, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per aircraft (``icao24`` as stored), each report with an altitude
     against the previous one in ``(poll_time, report_id)`` order: elapsed
@@ -55,7 +61,7 @@ def flight_sessions(df: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     its first report and after every silence longer than ``gap_seconds``."""
     rows = df.where(F.col("icao24").isNotNull()).select("icao24", "poll_time", "report_id", "baro_altitude")
     paired = with_previous(rows, "icao24", ["poll_time", "report_id"], bucket_seconds=bucket_seconds, keep_bucket=True)
-    starts = F.col("prev_poll_time").isNull() | (_seconds_between("poll_time", "prev_poll_time") > gap_seconds)
+    starts = F.col("prev_poll_time").isNull() | _longer_than(gap_seconds)
     marked = paired.withColumn("_start", F.when(starts, F.col("poll_time"))).drop("prev_poll_time", "prev_report_id")
     sessions = with_last_marker(marked, "icao24", ["poll_time", "report_id"], "_start", "flight_start", bucket_seconds)
     return sessions.groupBy("icao24", "flight_start").agg(
@@ -71,7 +77,7 @@ def track_gaps(df: DataFrame, min_gap_seconds: int = 300, bucket_seconds: int =
     times = df.where(F.col("icao24").isNotNull()).select("icao24", "poll_time").dropDuplicates()
     paired = with_previous(times, "icao24", ["poll_time"], bucket_seconds=bucket_seconds)
     seconds = _seconds_between("poll_time", "prev_poll_time")
-    return paired.where(seconds > min_gap_seconds).select(
+    return paired.where(_longer_than(min_gap_seconds)).select(
         "icao24",
         F.col("prev_poll_time").alias("gap_start"),
         F.col("poll_time").alias("gap_end"),
@@ -110,7 +116,7 @@ def _episode_rows(
     )
     continues = (
         F.coalesce(F.col("prev__alert"), F.lit(False))
-        & (_seconds_between("poll_time", "prev_poll_time") <= max_gap_seconds)
+        & ~_longer_than(max_gap_seconds)
     )
     start = F.col("_alert") & ~F.coalesce(continues, F.lit(False))
     marked = paired.withColumn("_start", F.when(start, ordering_key("poll_time", "report_id"))).drop(
@@ -211,7 +217,7 @@ def airspace_dwell(
     seconds = _seconds_between("poll_time", "prev_poll_time")
     inside = (
         F.col("in_vietnam") & F.coalesce(F.col("prev_in_vietnam"), F.lit(False))
-        & (seconds > 0) & (seconds <= max_gap_seconds)
+        & (seconds > 0) & ~_longer_than(max_gap_seconds)
     )
     return (
         paired.where(inside)

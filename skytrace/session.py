@@ -48,6 +48,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in any store that Spark writes."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None when there is none."""
+    if not path_exists(spark, path):
+        return None
+    row = spark.read.text(path, wholetext=True).first()
+    return row[0] if row else ""
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, from one listing; none when it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder a job created under the checkpoint root in the same
     run (staging data it no longer needs).  Paths outside the root are

@@ -48,11 +48,8 @@ def kafka_messages(
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(kafka_partition, kafka_offset)``.  A stream is returned
-    as it is: its sink stores each id once (``append_once``), without a limit
-    on how late a message may come."""
-    if messages.isStreaming:
-        return messages
+    """One row per ``(kafka_partition, kafka_offset)`` of a batch; streams take
+    each id once where their rows are stored (``take_once``)."""
     # A replay repeats the whole row, so a distinct over all columns keeps
     # one copy per id; unlike a key-only dropDuplicates (which keeps first()
     # of the text columns) it runs as a hash aggregate with no buffers.

@@ -53,10 +53,8 @@ def serving_stream(
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages whose value is not a JSON object, unchanged."""
-    return distinct_messages(messages).where(is_corrupt()).select(
-        "kafka_partition", "kafka_offset", "kafka_ts", "value"
-    )
+    """The messages whose value is not a JSON object, unchanged."""
+    return messages.where(is_corrupt()).select("kafka_partition", "kafka_offset", "kafka_ts", "value")
 
 
 SERVING_SCHEMA = T.StructType(
@@ -103,12 +101,13 @@ def start_speed_layer(
     serving rows appended to the Parquet serving table every 30 seconds by
     default.  The Kafka source never repeats an offset; with ``deduplicate``,
     for landed files, each offset is stored once."""
-    rows = serving_stream(messages, deduplicate=False).withColumn(
-        PROCESSED_HOUR, _hour_label(F.col("processed_at"))
-    )
+
+    def rows(new: DataFrame) -> DataFrame:
+        return serving_stream(new, deduplicate=False).withColumn(PROCESSED_HOUR, _hour_label(F.col("processed_at")))
+
     if deduplicate:
-        return append_once(rows, paths, trigger, query_name="speed_layer")
-    return append_to_files(rows, paths, trigger, partition_by=(PROCESSED_HOUR,), query_name="speed_layer")
+        return append_once(messages, paths, rows, trigger, query_name="speed_layer")
+    return append_to_files(rows(messages), paths, trigger, partition_by=(PROCESSED_HOUR,), query_name="speed_layer")
 
 
 def run_from_kafka(
@@ -157,8 +156,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str, paths: StreamPaths |
     what the stream delivered."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "message-scan", "messages")
-    msgs = distinct_messages(stream_table(spark, data_dir, "live_messages"))
-    drain(append_once(msgs, paths, REPLAY_TRIGGER))
+    drain(append_once(stream_table(spark, data_dir, "live_messages"), paths, lambda new: new, REPLAY_TRIGGER))
     return read_appended(spark, paths, LIVE_MESSAGES)
 
 
@@ -170,8 +168,8 @@ def corrupt_message_quarantine(spark: SparkSession, data_dir: str, root: str | N
     root = root or run_folder(spark, "quarantine")
     side, main = StreamPaths.under(root, "corrupt"), StreamPaths.under(root, "serving")
     source = stream_table(spark, data_dir, "live_messages")
-    quarantine = append_once(corrupt_messages(source), side, REPLAY_TRIGGER)
-    serving = append_once(serving_stream(source, drop_corrupt=True), main, REPLAY_TRIGGER)
+    quarantine = append_once(source, side, corrupt_messages, REPLAY_TRIGGER)
+    serving = append_once(source, main, lambda new: serving_stream(new, drop_corrupt=True, deduplicate=False), REPLAY_TRIGGER)
     drain(quarantine)
     drain(serving)
     return read_appended(spark, side, CORRUPT_SCHEMA)

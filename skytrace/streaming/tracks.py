@@ -1,32 +1,29 @@
-"""Per-aircraft state on the live stream: the latest position, and the
+"""Per-aircraft results on the live stream: the latest position, and the
 altitude change since the previous report.
 
 Latest positions are a keyed ``max`` over an ordering struct in update
 mode: state is one row per aircraft, and arrival order does not matter.
-The altitude stream keeps the last report time and altitude per aircraft
-with ``applyInPandasWithState`` and expires aircraft silent past the
-watermark.  It equals the batch result when each aircraft's messages
-arrive in event-time order; a message not newer than the kept state gets
-a NULL change instead of rewriting history.
+
+Altitude changes wait in a reorder buffer: a message is settled once the
+broker's clock is :data:`REORDER_SECONDS` past it.  Messages not yet settled and
+each aircraft's last settled one are carried from one micro-batch to the next.
+So messages that are late by less than the buffer give exactly the batch
+result; later ones get a NULL change instead of rewriting history.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from skytrace.functions.timeutil import ts_literal
 from skytrace.session import use_utc
 from skytrace.sources.messages import distinct_messages, parse_messages, with_event_time
 from skytrace.sources.tables import stream_table
-from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, append_once, drain, read_appended, read_latest, update_to_log
+from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, carried_rows, drain, read_appended, read_latest, take_once, update_to_log
 
 LATEST_SCHEMA = T.StructType(
     [
@@ -73,7 +70,7 @@ def latest_positions_stream(spark: SparkSession, data_dir: str, paths: StreamPat
     return read_latest(spark, paths, LATEST_SCHEMA, ["icao24"])
 
 
-# --- altitude change with state ------------------------------------------------
+# --- altitude changes -----------------------------------------------------------
 
 ALTITUDE_OUT = T.StructType(
     [
@@ -87,96 +84,67 @@ ALTITUDE_OUT = T.StructType(
         T.StructField("altitude_rate", T.DoubleType()),
     ]
 )
-ALTITUDE_STATE = T.StructType(
-    [T.StructField("last_time", T.TimestampType()), T.StructField("last_altitude", T.DoubleType())]
+# What the stream keeps of a message besides its result.
+BUFFERED = T.StructType(
+    [
+        *ALTITUDE_OUT.fields,
+        T.StructField("kafka_ts", T.TimestampType()),
+        T.StructField("baro_altitude", T.DoubleType()),
+        T.StructField("settled", T.BooleanType()),
+    ]
 )
+_ORDER = ("event_time", "kafka_ts", "kafka_partition", "kafka_offset")
+_MESSAGE = (*_ORDER, "icao24", "baro_altitude")
 MAX_GAP_SECONDS = 300
+REORDER_SECONDS = 600
 # Files of one micro-batch, which bounds the rows an aircraft has in it.
 FILES_PER_BATCH = 8
 
 
-def _micros(values: pd.Series) -> np.ndarray:
-    """Timestamps as int64 microseconds since the epoch (UTC)."""
-    if getattr(values.dt, "tz", None) is not None:
-        values = values.dt.tz_convert("UTC").dt.tz_localize(None)
-    return values.astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _altitude_steps(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One aircraft's new messages against its kept last report, with NumPy
-    over the whole group: messages not newer than the state get NULL
-    changes; the others pair with their predecessor in event-time order."""
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    order = np.lexsort(
-        (
-            rows["kafka_offset"].to_numpy(),
-            rows["kafka_partition"].to_numpy(),
-            _micros(rows["kafka_ts"]),
-            _micros(rows["event_time"]),
-        )
-    )
-    rows = rows.iloc[order].drop_duplicates(["kafka_partition", "kafka_offset"]).reset_index(drop=True)
-    t = _micros(rows["event_time"])
-    alt = rows["baro_altitude"].to_numpy(dtype="float64")
-    kept = state.get if state.exists else None
-    kept_t = int(pd.Timestamp(kept[0]).value // 1000) if kept else None
-
-    newer = t > kept_t if kept else np.ones(len(t), dtype=bool)
-    prev_t = np.full(len(t), kept_t if kept else 0, dtype="int64")
-    prev_alt = np.full(len(t), kept[1] if kept else np.nan, dtype="float64")
-    has_prev = np.full(len(t), bool(kept))
-    idx = np.flatnonzero(newer)
-    prev_t[idx[1:]], prev_alt[idx[1:]], has_prev[idx[1:]] = t[idx[:-1]], alt[idx[:-1]], True
-
-    secs = (t - prev_t) // 1_000_000
-    paired = newer & has_prev
-    usable = paired & (secs > 0) & (secs <= MAX_GAP_SECONDS)
-    delta = np.where(usable, alt - prev_alt, np.nan)
-    if idx.size:
-        last = idx[-1]
-        state.update((pd.Timestamp(int(t[last]), unit="us").to_pydatetime(), float(alt[last])))
-    yield pd.DataFrame(
-        {
-            "kafka_partition": rows["kafka_partition"],
-            "kafka_offset": rows["kafka_offset"],
-            "icao24": rows["icao24"],
-            "event_time": rows["event_time"],
-            "prev_event_time": pd.to_datetime(np.where(has_prev, prev_t, np.iinfo("int64").min), unit="us"),
-            "seconds": pd.Series(np.where(paired, secs, 0), dtype="Int64").where(paired),
-            "altitude_delta": pd.Series(delta, dtype="Float64").where(usable),
-            "altitude_rate": pd.Series(delta / np.where(usable, secs, 1), dtype="Float64").where(usable),
-        }
-    )
-
-
-# The state function runs in Python workers; ship it by value so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def altitude_deltas(messages: DataFrame) -> DataFrame:
-    """Per message with an aircraft, event time and altitude: the change
-    and rate since the aircraft's previous report (NULL after a gap over
-    five minutes, or for a message not newer than the last one seen).  State
-    is one small row per aircraft and never expires; a replayed message is
-    never newer than it."""
+def altitude_changes(messages: DataFrame, carried: DataFrame | None, newest: dt.datetime | None) -> DataFrame:
+    """Per new or waiting message with an aircraft, event time and altitude:
+    the change and rate since the aircraft's previous report (NULL after a gap
+    over five minutes).  Rows not yet ``settled`` are preliminary."""
     parsed = with_event_time(parse_messages(messages, keep=("kafka_partition", "kafka_offset", "kafka_ts")))
-    usable = parsed.where(
-        F.col("icao24").isNotNull() & F.col("event_time").isNotNull() & F.col("baro_altitude").isNotNull()
-    ).select("kafka_partition", "kafka_offset", "kafka_ts", "icao24", "event_time", "baro_altitude")
-    return usable.groupBy("icao24").applyInPandasWithState(
-        _altitude_steps, ALTITUDE_OUT, ALTITUDE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    new = parsed.dropna(subset=["icao24", "event_time", "baro_altitude"]).select(*_MESSAGE, F.lit(False).alias("settled"))
+    rows = new if carried is None else new.unionByName(carried.select(*_MESSAGE, "settled"))
+    order = F.struct(*_ORDER)
+    settled_until = F.max(F.when(F.col("settled"), order)).over(Window.partitionBy("icao24"))
+    rows = rows.withColumn("late", F.coalesce(order < settled_until, F.lit(False)))
+    track = Window.partitionBy("icao24", "late").orderBy(*_ORDER)
+    before = F.when(~F.col("late"), F.lag(F.struct("event_time", "baro_altitude")).over(track))
+    rows = rows.withColumn("before", before).withColumn("prev_event_time", F.col("before.event_time"))
+    micros = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    usable = (F.col("seconds") > 0) & (F.col("seconds") <= MAX_GAP_SECONDS)
+    delta = F.when(usable, F.col("baro_altitude") - F.col("before.baro_altitude"))
+    rows = rows.where(~F.col("settled")).withColumn("seconds", F.floor(micros / 1_000_000).cast("long"))
+    rows = rows.withColumn("altitude_delta", delta).withColumn("altitude_rate", F.col("altitude_delta") / F.col("seconds"))
+    over = F.lit(False)
+    if newest is not None:
+        over = F.col("event_time") <= ts_literal(newest.astimezone(dt.timezone.utc) - dt.timedelta(seconds=REORDER_SECONDS))
+    return rows.withColumn("settled", F.col("late") | over).select(*BUFFERED.fieldNames())
+
+
+def waiting_messages(stored: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """What the next micro-batch needs: messages not yet settled, and the last
+    settled one of each aircraft."""
+    settled = stored.where("settled")
+    if carried is not None:
+        settled = settled.unionByName(carried.where("settled"))
+    values = [name for name in BUFFERED.fieldNames() if name not in (*_ORDER, "icao24")]
+    last = settled.groupBy("icao24").agg(F.max(F.struct(*_ORDER, *values)).alias("last")).select("icao24", "last.*")
+    return stored.where(~F.col("settled")).unionByName(last)
 
 
 def altitude_delta_stream(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Altitude changes of the landed topic computed with per-aircraft
-    state, streamed to the end."""
+    """Altitude changes of the landed topic, streamed to the end: the settled
+    ones, and preliminary ones of the messages still in the buffer."""
     use_utc(spark)
     paths = paths or StreamPaths.fresh(spark, "altitude-stream", "deltas")
-    deltas = altitude_deltas(stream_table(spark, data_dir, "live_messages", FILES_PER_BATCH))
-    drain(append_once(deltas, paths, REPLAY_TRIGGER))
-    return read_appended(spark, paths, ALTITUDE_OUT)
+    messages = stream_table(spark, data_dir, "live_messages", FILES_PER_BATCH)
+    drain(take_once(messages, paths, altitude_changes, waiting_messages, REPLAY_TRIGGER, "altitude_changes"))
+    changes = read_appended(spark, paths, BUFFERED).where("settled")
+    waiting = carried_rows(spark, paths)
+    if waiting is not None:
+        changes = changes.unionByName(waiting.where(~F.col("settled")))
+    return changes.select(*ALTITUDE_OUT.fieldNames())

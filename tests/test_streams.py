@@ -3,13 +3,17 @@ a restart from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
+from skytrace.schemas import LIVE_MESSAGES
 from skytrace.session import run_folder
 from skytrace.sources.tables import read_table
-from skytrace.streaming import runner, speed_layer, tracks, windows
+from skytrace.streaming import contact, offsets, runner, safety, speed_layer, tracks, windows
 from skytrace.streaming.runner import REPLAY_TRIGGER, StreamPaths, drain
 
 
@@ -49,8 +53,8 @@ def test_windowed_counts_equal_batch_across_restarts(spark, sf_mid):
         alerts = windows.alert_counts_stream(spark, staging, paths[0])
         occupancy = windows.geofence_occupancy_stream(spark, staging, paths[1])
         approx = windows.geofence_occupancy_approx(spark, staging, paths[2])
-    assert _same(alerts, windows.count_alerts(windows.alerting(msgs)))
-    exact = windows.count_occupancy(windows.inside_box(msgs)).select(*occupancy.columns)
+    assert _same(alerts, windows.count_alerts(windows.alerting(msgs.distinct())))
+    exact = windows.count_occupancy(windows.inside_box(msgs.distinct())).select(*occupancy.columns)
     assert _same(occupancy, exact)
     both = approx.join(exact, ["window_start", "window_end", "reports"])
     assert both.count() == exact.count()
@@ -177,49 +181,101 @@ def test_altitude_stream_equals_batch_window_in_one_batch(spark, sf_mid):
     assert streamed.exceptAll(want).count() == 0 and want.exceptAll(streamed).count() == 0
 
 
-class _State:
-    """A stand-in for Spark's GroupState, enough for the altitude step."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-    def remove(self):
-        self.value = None
-
-
-
-def test_altitude_state_across_micro_batches():
-    import datetime as dt
-
-    import pandas as pd
-
-    def batch(rows):
-        frame = pd.DataFrame(rows, columns=["kafka_partition", "kafka_offset", "kafka_ts", "icao24", "event_time", "baro_altitude"])
-        for col in ("kafka_ts", "event_time"):
-            frame[col] = pd.to_datetime(frame[col])
-        return frame
-
-    t0 = dt.datetime(2026, 3, 15, 6, 0, 0)
-    state = _State()
-    first = batch([(0, 1, t0, "abc", t0, 1000.0), (0, 2, t0, "abc", t0 + dt.timedelta(seconds=30), 1300.0)])
-    out1 = next(tracks._altitude_steps(("abc",), iter([first]), state))
-    assert out1["altitude_delta"].tolist()[1] == 300.0 and pd.isna(out1["altitude_delta"].tolist()[0])
-    assert state.get == (t0 + dt.timedelta(seconds=30), 1300.0)
-    # A late message (older than the kept report) and a newer one.
-    second = batch([(1, 3, t0, "abc", t0 + dt.timedelta(seconds=15), 900.0),
-                    (1, 4, t0, "abc", t0 + dt.timedelta(seconds=45), 1000.0)])
-    out2 = next(tracks._altitude_steps(("abc",), iter([second]), state)).set_index("kafka_offset")
-    assert pd.isna(out2.loc[3, "altitude_delta"]) and pd.isna(out2.loc[3, "seconds"])
-    assert out2.loc[4, "seconds"] == 15 and out2.loc[4, "altitude_delta"] == -300.0 and out2.loc[4, "altitude_rate"] == -20.0
-    assert state.get == (t0 + dt.timedelta(seconds=45), 1000.0)
+def _messages(spark, folder, rows):
+    """Land made-up messages ``(offset, seconds after six, seconds late,
+    fields)`` as one file, which makes one micro-batch."""
+    six = dt.datetime(2026, 3, 15, 6, tzinfo=dt.timezone.utc)
+    landed = []
+    for offset, second, late, fields in rows:
+        at = six + dt.timedelta(seconds=second)
+        landed.append((0, offset, at + dt.timedelta(seconds=late), None, json.dumps({"timestamp": at.isoformat(), **fields})))
+    spark.createDataFrame(landed, LIVE_MESSAGES).coalesce(1).write.mode("append").parquet(f"{folder}/live_messages.parquet")
+
+
+def test_late_altitudes_give_the_batch_result_within_the_buffer(spark):
+    folder, whole = run_folder(spark, "test-shuffled"), run_folder(spark, "test-in-order")
+    draw = random.Random(8)
+    rows = [(i, 20 * i, draw.randint(0, tracks.REORDER_SECONDS - 60), {"icao24": f"a{i % 3}", "baro_altitude": 1000.0 + 7 * (i * i % 90)}) for i in range(300)]
+    _messages(spark, whole, rows)
+    want = tracks.altitude_delta_stream(spark, whole).collect()
+    arriving = sorted(rows, key=lambda r: r[1] + r[2])
+    paths = StreamPaths.fresh(spark, "test-shuffled", "deltas")
+    for start in range(0, 300, 75):  # each call restarts the stream from its checkpoint
+        _messages(spark, folder, arriving[start : start + 75])
+        found = tracks.altitude_delta_stream(spark, folder, paths)
+    assert sorted(found.collect(), key=str) == sorted(want, key=str) and len(want) == 300
+    # Later than the buffer: no change, and the others stay as they are.
+    _messages(spark, folder, [(900, 30, 9_000, {"icao24": "a0", "baro_altitude": 9.0})])
+    found = {r.kafka_offset: r for r in tracks.altitude_delta_stream(spark, folder, paths).collect()}
+    assert found.pop(900).altitude_delta is None and sorted(found.values(), key=str) == sorted(want, key=str)
+
+
+def test_warnings_go_out_once_when_an_incident_begins(spark):
+    folder, paths = run_folder(spark, "test-warned"), StreamPaths.fresh(spark, "test-warned", "messages")
+    alarm = {"icao24": "abc", "squawk": "7700"}
+    warned = lambda: sorted(r.kafka_offset for r in safety.stream_warnings(spark, folder, paths).where("warns").collect())
+    _messages(spark, folder, [(0, 0, 0, alarm), (1, 60, 0, alarm), (2, 60, 0, {"icao24": "def", "squawk": "1200"})])
+    assert warned() == [0]
+    # The incident goes on after a restart; a new one begins 300.5 s after its end.
+    _messages(spark, folder, [(3, 360, 0, alarm), (4, 660.5, 0, alarm), (0, 0, 0, alarm)])
+    assert warned() == [0, 4]
+    # A late message of the first incident is no news; it joins both on reading.
+    _messages(spark, folder, [(5, 400, 900, alarm), (6, 5_000, 0, alarm)])
+    assert warned() == [0, 4, 6]
+    found = safety.safety_warnings_stream(spark, folder, paths).orderBy("first_seen").collect()
+    assert [(r.messages, (r.last_seen - r.first_seen).total_seconds()) for r in found] == [(5, 660.5), (1, 0)]
+
+
+def test_lost_contact_is_alerted_once_while_it_lasts(spark):
+    folder, paths = run_folder(spark, "test-lost"), StreamPaths.fresh(spark, "test-lost", "positions")
+    fly = lambda name, **other: {"icao24": name, "on_ground": False, "longitude": 105.0, "latitude": 20.0, "baro_altitude": 9000.0, "callsign": "VN1", **other}
+    alerts = lambda: sorted((r.icao24, r.kafka_offset) for r in contact.stream_contacts(spark, folder, paths).where("is_alert").collect())
+    _messages(spark, folder, [(0, 0, 0, fly("AAA")), (1, 0, 0, fly("bbb")), (2, 0, 0, fly("low", baro_altitude=500.0)), (3, 300, 0, fly("bbb"))])
+    assert alerts() == []
+    _messages(spark, folder, [(4, 301, 0, fly("bbb"))])
+    assert alerts() == [("aaa", 0)]
+    _messages(spark, folder, [(5, 500, 0, fly("bbb")), (0, 0, 0, fly("AAA"))])
+    assert alerts() == [("aaa", 0)]
+    _messages(spark, folder, [(6, 700, 0, fly("aaa")), (7, 2_000, 0, fly("ccc", latitude=1.0))])
+    assert alerts() == [("aaa", 0), ("aaa", 6), ("bbb", 5)]
+    rows = contact.lost_contact_alerts(spark, folder, paths).collect()
+    found = sorted((r.icao24, r.last_seen.minute * 60 + r.last_seen.second, r.found_again is not None) for r in rows)
+    assert found == [("aaa", 0, True), ("aaa", 700, False), ("bbb", 500, False)]
+
+
+def test_offset_ranges_are_sets():
+    draw = random.Random(2)
+    for _ in range(200):
+        sets = [{draw.randint(0, 40) for _ in range(draw.randint(0, 30))} for _ in range(2)]
+        a, b = ({0: [(i, i) for i in sorted(s)]} for s in sets)
+        expand = lambda ranges: [i for first, last in ranges.get(0, []) for i in range(first, last + 1)]
+        both = offsets.union(offsets.union(a, {}), b)
+        assert expand(both) == sorted(sets[0] | sets[1])
+        assert all(y[0] > x[1] + 1 for x, y in zip(both[0], both[0][1:]))
+        assert expand(offsets.intersection(offsets.union(a, {}), offsets.union(b, {}))) == sorted(sets[0] & sets[1])
+
+
+def test_replays_gaps_and_repeated_batches(spark, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SUMMARY", 3)
+    paths = StreamPaths.fresh(spark, "test-ranges", "messages")
+    taken = []
+
+    def rows_of(new, _carried, _newest):
+        taken.append(new.count())
+        return new
+
+    write = runner._take_once(paths, rows_of, None)
+    at = dt.datetime(2026, 3, 15, 6, tzinfo=dt.timezone.utc)
+    batch = lambda *ids: spark.createDataFrame([(p, i, at, None, str(i)) for p, i in ids], LIVE_MESSAGES)
+    write(batch((0, 1), (0, 2), (1, 1), (0, 2)), 0)
+    write(batch((0, 2), (0, 5), (1, 1)), 1)
+    write(batch((0, 2), (0, 5), (1, 1)), 1)  # repeated as it was
+    runner._take_once(paths, rows_of, None)(batch((0, 5), (0, 3), (0, 4)), 2)  # after a restart
+    write = runner._take_once(paths, rows_of, None)
+    write(batch((0, 1), (0, 3), (0, 6)), 3)
+    assert taken == [3, 1, 1, 2, 1]
+    assert runner._seen_before(spark, paths, 4) == {0: [(1, 6)], 1: [(1, 1)]}
+    stored = runner.read_appended(spark, paths, LIVE_MESSAGES)
+    assert sorted((r.kafka_partition, r.kafka_offset) for r in stored.collect()) == [(0, i) for i in range(1, 7)] + [(1, 1)]
+    # Batches up to the packed folder are no longer read.
+    assert runner.newest_summary(spark, paths) == 2 and not any("batch_id=1" in file for file in stored.inputFiles())
