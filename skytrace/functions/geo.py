@@ -17,3 +17,18 @@ def in_box(latitude: Column, longitude: Column, box: Box) -> Column:
         & (longitude >= F.lit(box.lon_min))
         & (longitude <= F.lit(box.lon_max))
     )
+
+
+def _spread(value: Column) -> Column:
+    """The lower 16 bits of a number, with a zero bit between each two."""
+    for shift, mask in ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555)):
+        value = (value.bitwiseOR(F.shiftleft(value, shift))).bitwiseAND(F.lit(mask).cast("bigint"))
+    return value
+
+
+def z_order(latitude: Column, longitude: Column) -> Column:
+    """A position's place on a space-filling curve (Z-order) over the globe:
+    positions near each other on the curve are near each other on the map.
+    NULL without a position."""
+    steps = [F.least(F.greatest(F.floor(part * 65536), F.lit(0)), F.lit(65535)) for part in ((longitude + 180) / 360, (latitude + 90) / 180)]
+    return _spread(steps[0]).bitwiseOR(F.shiftleft(_spread(steps[1]), 1))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from skytrace.functions import descent as D
 from skytrace.functions.geo import in_box
+from skytrace.functions.polygon import Ring, in_outline
 from skytrace.functions.timeutil import floor_to_seconds
 from skytrace.schemas import SERVING_COLUMNS
-from skytrace.settings import DEFAULT_DESCENT, MONITORED_BOX, REGION_BOX, TRIGGER_SECONDS, Box, DescentRule
+from skytrace.settings import DEFAULT_DESCENT, MONITORED_BOX, NATIONAL_OUTLINE, REGION_BOX, TRIGGER_SECONDS, Box, DescentRule
 
 
 def tag_geofence(
@@ -24,6 +25,12 @@ def tag_geofence(
     return df.withColumn(out, in_box(F.col(latitude), F.col(longitude), box))
 
 
+def tag_airspace(df: DataFrame, outline: tuple[Ring, ...] = NATIONAL_OUTLINE) -> DataFrame:
+    """Add ``in_airspace``: whether the report lies over the country itself;
+    NULL without a position."""
+    return df.withColumn("in_airspace", in_outline(F.col("longitude"), F.col("latitude"), outline))
+
+
 def descent_metrics(df: DataFrame, vertical_rate: str = "vertical_rate") -> DataFrame:
     """Add ``is_descending`` and ``descent_rate`` from the vertical rate."""
     vr = F.col(vertical_rate)

@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skytrace.functions.geo import z_order
 from skytrace.functions.records import encode_record
 from skytrace.functions.timeutil import iso_utc_text
+from skytrace.operators.enrich import filter_region
 from skytrace.operators.sequence import ordering_key
 from skytrace.functions.text import normalize_callsign
 from skytrace.plans.store import TableStore
 from skytrace.schemas import STATE_FIELD_NAMES, STATE_FIELDS
 from skytrace.session import run_folder, use_utc
+from skytrace.settings import REGION_BOX, Box
 from skytrace.sources import archive, captures
 from skytrace.sources.tables import read_table
 
@@ -176,14 +179,15 @@ QUARANTINE_SCHEMA = T.StructType(
 def compact(objects: DataFrame, store: TableStore, day: dt.date | None = None) -> None:
     """Rewrite raw objects (of ``day``'s folders, or all) as typed Parquet
     partitioned by folder date and hour, and list unreadable objects in the
-    ``quarantine`` table.  Range partitioning on (date, hour, key) gives
-    each folder hour a few large, sorted files; a rerun for a day replaces
-    that day as a whole and nothing else."""
+    ``quarantine`` table.  Each folder hour gets a few large files, sorted
+    along a space-filling curve: a row group holds one part of the map, so reads
+    of a region skip most of them.  A rerun for a day replaces that day as a
+    whole and nothing else."""
     selected = archive.select_day(objects, day) if day else objects
-    decoded = archive.decode_archive(selected)
-    laid_out = decoded.repartitionByRange("folder_date", "folder_hour", "object_key").sortWithinPartitions(
-        "folder_date", "folder_hour", "object_key", "state_index"
-    )
+    place = z_order(F.col("latitude"), F.col("longitude"))
+    decoded = archive.decode_archive(selected).withColumn("place", place)
+    order = ("folder_date", "folder_hour", "place", "object_key")
+    laid_out = decoded.repartitionByRange(*order).sortWithinPartitions(*order, "state_index")
     rows = laid_out.select(*COMPACT_SCHEMA.fieldNames())
     if day:
         store.replace_folder(rows, "positions", "folder_date", day, ["folder_hour"])
@@ -192,6 +196,11 @@ def compact(objects: DataFrame, store: TableStore, day: dt.date | None = None) -
     quarantine_archive(selected, store, day)
 
 
+def regional_positions(store: TableStore, box: Box = REGION_BOX) -> DataFrame:
+    """The compacted positions inside ``box``."""
+    return filter_region(store.read("positions", COMPACT_SCHEMA), box)
+
+
 def compact_archive(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Compact the whole landed archive and read the columnar table back."""
     use_utc(spark)

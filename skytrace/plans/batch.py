@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.text import normalize_callsign as clean_callsign
 from skytrace.functions.timeutil import ts_literal
-from skytrace.operators import enrich, forecast, health, ingest, live, outages, reports, separation, tracks
+from skytrace.operators import enrich, forecast, health, ingest, live, outages, reports, separation, tracks, trends
 from skytrace.plans import replay
 from skytrace.plans.store import TableStore
 from skytrace.session import run_folder, use_utc
@@ -37,6 +37,12 @@ def tag_geofence(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.tag_geofence(df)
 
 
+def tag_national_airspace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report tagged with whether it lies in the monitored box, and
+    whether over the country itself."""
+    return enrich.tag_airspace(tag_geofence(spark, data_dir))
+
+
 def descent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's descending flag and descent rate."""
     return enrich.descent_metrics(_reports(spark, data_dir).select("report_id", "vertical_rate"))
@@ -381,3 +387,15 @@ def outage_alerts(
     found = outages.api_outages(_polls(spark, data_dir)).unionByName(outages.topic_outages(_messages(spark, data_dir), as_of))
     store.replace_folder(found, "outages")
     return store.read("outages", found.schema)
+
+
+# --- changes over time ------------------------------------------------------
+
+def fleet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft kept, gained and lost per airline from week to week."""
+    return trends.fleet_changes(_reports(spark, data_dir))
+
+
+def unusual_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with unusually little or much traffic."""
+    return trends.unusual_traffic(_reports(spark, data_dir))

@@ -23,6 +23,14 @@ class Box:
 # The monitored airspace box used by the real-time alerting path.
 MONITORED_BOX = Box(lat_min=8.5, lat_max=23.5, lon_min=102.0, lon_max=109.5)
 
+# The country's simplified outline: closed rings of (longitude, latitude).
+NATIONAL_OUTLINE = (
+    (
+        (102.1, 22.4), (105.3, 23.3), (108.0, 21.6), (105.9, 19.0), (108.9, 15.3), (109.4, 12.0), (106.8, 10.3),
+        (104.8, 8.6), (104.4, 10.4), (107.5, 12.3), (107.3, 15.0), (105.1, 18.6), (103.9, 20.4),
+    ),
+)
+
 # The wide regional box used for storage and batch analysis.
 REGION_BOX = Box(lat_min=-11.0, lat_max=29.0, lon_min=92.0, lon_max=141.0)
 
