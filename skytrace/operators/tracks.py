@@ -193,6 +193,12 @@ def emergency_squawks(df: DataFrame) -> DataFrame:
     )
 
 
+def distinct_reports(df: DataFrame, key: str = "report_id") -> DataFrame:
+    """Rows equal in every column but ``key`` (NULLs equal) as one row, with the
+    smallest key."""
+    return df.groupBy(*(c for c in df.columns if c != key)).agg(F.min(key).alias(key))
+
+
 def dedupe_reports(df: DataFrame, key: str = "report_id") -> DataFrame:
     """Collapse rows equal in every column but ``key`` (NULLs equal): one row
     per group with its smallest key and the number of copies.  Partial

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.text import normalize_callsign as clean_callsign
 from skytrace.functions.timeutil import ts_literal
-from skytrace.operators import enrich, forecast, health, ingest, live, outages, reports, separation, tracks, trends
+from skytrace.operators import enrich, forecast, health, ingest, live, outages, phases, reports, separation, tracks, trends
 from skytrace.plans import replay
 from skytrace.plans.store import TableStore
 from skytrace.session import run_folder, use_utc
@@ -389,6 +389,11 @@ def outage_alerts(
     return store.read("outages", found.schema)
 
 
+def flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's phases on the ground, in climb, cruise and descent."""
+    return phases.flight_phases(_reports(spark, data_dir))
+
+
 # --- changes over time ------------------------------------------------------
 
 def fleet_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import itertools
 import json
 import math
 import random
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skytrace.functions.geo import z_order
 from skytrace.functions.polygon import in_outline
-from skytrace.operators import tracks, trends
+from skytrace.operators import phases, tracks, trends
 from skytrace.plans import aircraft_days, archive_jobs
 from skytrace.plans.store import TableStore
 from skytrace.schemas import TABLE_SCHEMAS
@@ -156,3 +157,34 @@ def test_time_limits_hold_to_the_microsecond(spark):
     assert sorted(r.reports for r in tracks.flight_sessions(table).collect()) == [1, 4]
     assert sorted(r.reports for r in tracks.descent_episodes(table).collect()) == [1, 1, 1, 2]
     assert MONITORED_BOX.lat_min < 20 and [r.pairs for r in tracks.airspace_dwell(table).collect()] == [1]
+
+
+def _cheapest_phases(suggestions: list[int]) -> list[int]:
+    """All assignments tried; the first of the cheapest in order."""
+    cost = lambda path: sum(s not in (4, p) for s, p in zip(suggestions, path)) + 2 * sum(a != b for a, b in zip(path, path[1:]))
+    return list(min(itertools.product(range(4), repeat=len(suggestions)), key=lambda path: (cost(path), path)))
+
+
+def test_phases_are_the_cheapest_assignment(spark):
+    draw, rows, want, report = random.Random(9), [], [], 0
+    start = dt.datetime(2026, 3, 15, 6, tzinfo=dt.timezone.utc)
+    for flight in range(60):
+        # Reports 2 to 25 minutes apart, so that most flights span several pieces.
+        at, suggestions, ids = start, [draw.choice((0, 1, 1, 2, 3, 3, 4)) for _ in range(draw.randint(1, 7))], []
+        for s in suggestions:
+            at += dt.timedelta(seconds=draw.choice((120, 600, 1_500, 1_800)))
+            report += 1
+            ids.append((report, at))
+            rate = {0: -9.0, 1: 1.6, 2: draw.choice((1.5, -1.5, 0.0)), 3: -1.6, 4: draw.choice((None, float("nan")))}[s]
+            rows.append((report, at, f"A{flight // 2}" if draw.random() < 0.5 else f"a{flight // 2}", s == 0, rate))
+        path, low = _cheapest_phases(suggestions), 0
+        for i in range(1, len(path) + 1):
+            if i == len(path) or path[i] != path[low]:
+                want.append((ids[low][0], f"a{flight // 2}", phases.PHASES[path[low]], ids[low][1], ids[i - 1][1], i - low))
+                low = i
+        start = dt.datetime(2026, 3, 15, 6, tzinfo=dt.timezone.utc) if flight % 2 else at + dt.timedelta(seconds=1_800.5)
+    again = [(r[0] + 1_000, *r[1:]) for r in rows[::7]]
+    table = spark.createDataFrame(rows + again + [(9_999, start, None, True, 0.0)], "report_id bigint, poll_time timestamp, icao24 string, on_ground boolean, vertical_rate double")
+    found = [(*r[:3], *(t.replace(tzinfo=dt.timezone.utc) for t in r[3:5]), r[5]) for r in phases.flight_phases(table).collect()]
+    assert sorted(found) == sorted(want)
+    assert phases.flight_phases(table.where("false")).count() == 0
