@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import random
 
 from pyspark.sql import functions as F
 
 from skytrace.operators import forecast, separation
-from skytrace.plans import archive_jobs, batch, history, nightly, replay
+from skytrace.plans import archive_jobs, batch, history, nightly, recovery, replay
 from skytrace.plans.store import TableStore
+from skytrace.schemas import STATE_FIELD_NAMES
 from skytrace.session import run_folder
 from skytrace.settings import utc
 from skytrace.sources import archive
+from skytrace.sources.captures import decode_states
+from skytrace.sources.messages import parse_messages
 from skytrace.sources.tables import read_table
 from skytrace.streaming import fanout
 
@@ -139,3 +143,19 @@ def test_dashboard_refresh_stores_markers_and_panel(spark, sf_small):
     for table, job in (("markers", batch.map_markers), ("alert_panel", batch.top_alerts)):
         want = job(spark, sf_small)
         assert _rows(store.read(table, want.schema)) == _rows(want)
+
+
+def test_topic_is_filled_from_the_archive(spark, odd_dir):
+    polls = read_table(spark, odd_dir, "poll_captures")
+    stored, topic = (TableStore(spark, run_folder(spark, name)) for name in ("test-archive", "test-topic"))
+    archive_jobs.write_raw_archive(polls, stored)
+    archive_jobs.landed_topic_write(archive_jobs.topic_messages(decode_states(polls.where("poll_id % 3 > 0"))), topic, "live")
+    carried = lambda: {recovery_key(r) for r in parse_messages(topic.read("topic", archive_jobs.TOPIC_SCHEMA), keep=()).collect()}
+    recovery_key = lambda row: tuple(str(row[name]) for name in STATE_FIELD_NAMES)
+    before, found = carried(), recovery.recover_topic(stored, topic).collect()
+    kept = archive_jobs.latest_objects(stored.read("raw", archive_jobs.RAW_SCHEMA)).select("poll_id")
+    archived = decode_states(polls.join(kept, "poll_id")).collect()
+    assert len(found) == sum(recovery_key(r) not in before for r in archived) > 0
+    assert {recovery_key(r) for r in archived} <= carried()
+    assert all(r.object_key == f"{r.event_time:%Y/%m/%d/%H/flights_%M%S.json}" and r.msg_key == json.loads(r.value)["icao24"] for r in found)
+    assert recovery.recover_topic(stored, topic).count() == 0
