@@ -30,6 +30,9 @@ from skytrace.llm.staging import staged
 from skytrace.llm.words import mix
 
 WINDOW = 8
+# Items with fewer tokens than a window are compared with lines of fewer words
+# than this; names of several words are one token.
+SHORT = 4 * WINDOW
 COVERAGE = 0.5
 # Literal words an occurrence needs, unless its slot values are equal as well.
 LITERALS = 6
@@ -117,6 +120,12 @@ def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
+def _short_lines(text: str | None) -> list[Template]:
+    """The lines of a text that an item shorter than a window may equal, and the
+    text itself if it is as short."""
+    return [template(line) for line in {text or "", *(text or "").splitlines()} if 0 < len(line.split(None, SHORT)) < SHORT]
+
+
 def _signed(values: np.ndarray) -> list[int]:
     return np.asarray(values, np.uint64).view(np.int64).tolist()
 
@@ -130,14 +139,21 @@ def _windows(wanted):
     a partner.  Places are those of template tokens in both kinds."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds, table = wanted.value if wanted else (None, None)
+        kinds, table = wanted.value if wanted else ((), None)
+        has_short = any(width < WINDOW for _, width in kinds)
         for batch in batches:
             rows = []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                tokens, slots, words, owners = template(text)
-                for plain, width in kinds if wanted else [(False, min(WINDOW, len(tokens))), (True, min(WINDOW, len(words)))]:
+                whole = template(text)
+                short = _short_lines(text) if has_short else ()
+                own = [(False, min(WINDOW, len(whole.tokens))), (True, min(WINDOW, len(whole.words)))]
+                for plain, width, (tokens, slots, words, owners) in (
+                    (plain, width, piece)
+                    for plain, width in (kinds if wanted else own)
+                    for piece in ([whole] if width == WINDOW or not wanted else short)
+                ):
                     cells = words if plain else tokens
-                    if not 0 < width <= len(cells):
+                    if not 0 < width <= len(cells) or width < WINDOW and width < len(cells):
                         continue
                     hashes = window_hashes(cells, width)
                     places = np.flatnonzero(table[hashes >> np.uint64(64 - FILTER_BITS)]) if wanted else range(len(hashes))
@@ -219,8 +235,9 @@ def benchmark_matches(
     ``text_key``, ``item_id``, ``coverage`` (share of the item's template
     tokens) and ``exact`` (whether all words found are the item's own).
 
-    Null and empty texts match nothing, on either side.  Items with fewer
-    than eight template tokens are searched as one window of their length."""
+    Null and empty texts match nothing, on either side.  An item shorter than
+    eight words, or eight template tokens, is found only where it is a whole line
+    or a whole text: a few words occur in any text."""
     spark = docs.sparkSession
     items = benchmark.select(
         F.col(item_id).cast("bigint").alias("item_id"), text_key(F.col(item_text)).alias("key"), F.col(item_text).alias("text")

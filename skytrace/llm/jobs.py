@@ -50,9 +50,8 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents' token sequences, stored in training order and read back."""
     store = run_folder(spark, "token-store")
     token_store.write_training_order(_table(spark, data_dir, "documents"), store)
-    return token_store.read_training_order(spark, store).select(
-        "slot", "shard", "n_tokens", "doc_ids", F.crc32("tokens").alias("tokens_crc32")
-    )
+    stored = token_store.read_training_order(spark, store).select("slot", F.crc32("tokens").alias("tokens_crc32"))
+    return token_store.read_index(spark, store).join(stored, "slot").select("slot", "shard", "n_tokens", "doc_ids", "tokens_crc32")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,13 +89,15 @@ def scheduled(
     Reruns agree.  A null text has no words; documents without words are in the
     mix as soon as their turn comes.  Null is a source of its own; repeated rows
     are documents of their own; no rows give an empty result."""
-    sized = docs.select(
+    counted = docs.select(
         F.col(doc_id).alias("doc_id"),
         F.col(source).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
         F.xxhash64(doc_id, text).alias("shuffled"),
         *keep,
     )
+    # Range partitioning reads its input twice; the texts are counted once.
+    sized = staged(counted, "sizes")
     queue = with_running_total(sized, [F.col(c) for c in ("source", "shuffled", "doc_id", "size")], "queues").drop("shuffled")
     sources = queue.groupBy("source").agg(F.sum("size").alias("source_size"), F.min(F.col("running") - F.col("size")).alias("start"))
     targets = staged(source_targets(sources.select("source", "source_size"), weights, share, repeats), "targets")

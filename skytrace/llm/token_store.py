@@ -12,6 +12,7 @@ sequence and resumes at any slot.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrace.llm.staging import staged
 from skytrace.llm.tokens import encoder, rank_file
@@ -30,8 +32,10 @@ SEQUENCE_TOKENS = 2_048
 SHARD_ROWS = 4_096
 ROUNDS = 4
 
-SEQUENCES = "task int, place bigint, doc_ids array<bigint>, n_tokens int, packed binary"
-STORED = "slot bigint, doc_ids array<bigint>, n_tokens int, tokens binary, shard int"
+SEQUENCES = "task int, place bigint, doc_ids array<bigint>, n_tokens int, tokens binary"
+INDEX = "slot bigint, shard int, doc_ids array<bigint>, n_tokens int"
+# Every record is closed by this byte, which Spark's text writer puts there.
+CLOSED_BY = "\n"
 
 
 def training_slots(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -55,7 +59,7 @@ def _sequences(path: str, length: int):
     ``length`` tokens; the end token fills up the last sequence."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, packer, task = encoder(path), zstandard.ZstdCompressor(3), TaskContext.get().partitionId()
+        coder, task = encoder(path), TaskContext.get().partitionId()
         end = int(coder.end).to_bytes(2, "little")
         stride, place = 2 * length, 0
         waiting, ids, rows = bytearray(), [], []
@@ -64,7 +68,7 @@ def _sequences(path: str, length: int):
             columns = zip(*rows)
             types = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["task", "place", "doc_ids", "n_tokens", "packed"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["task", "place", "doc_ids", "n_tokens", "tokens"]
             )
 
         for batch in batches:
@@ -73,7 +77,7 @@ def _sequences(path: str, length: int):
                 ids.append(doc_id)
                 start = 0
                 while len(waiting) - start >= stride:
-                    rows.append((task, place, ids, length, packer.compress(bytes(waiting[start : start + stride]))))
+                    rows.append((task, place, ids, length, bytes(waiting[start : start + stride])))
                     place, start = place + 1, start + stride
                     ids = [doc_id] if len(waiting) > start else []
                 del waiting[:start]
@@ -81,19 +85,21 @@ def _sequences(path: str, length: int):
                     yield batch_of(rows)
                     rows = []
         if waiting:
-            rows.append((task, place, ids, len(waiting) // 2, packer.compress(bytes(waiting) + end * (length - len(waiting) // 2))))
+            rows.append((task, place, ids, len(waiting) // 2, bytes(waiting) + end * (length - len(waiting) // 2)))
         if rows:
             yield batch_of(rows)
 
     return cut
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    reader = zstandard.ZstdDecompressor()
-    for batch in batches:
-        tokens = pa.array([reader.decompress(packed) for packed in batch.column("packed").to_pylist()], pa.binary())
-        columns = [batch.column(name) for name in ("slot", "doc_ids", "n_tokens")]
-        yield pa.RecordBatch.from_arrays([*columns, tokens, batch.column("shard")], names=["slot", "doc_ids", "n_tokens", "tokens", "shard"])
+@F.pandas_udf(T.BinaryType())
+def _packed(tokens: pd.Series) -> pd.Series:
+    return tokens.map(zstandard.ZstdCompressor(3).compress)
+
+
+@F.pandas_udf(T.BinaryType())
+def _unpacked(packed: pd.Series) -> pd.Series:
+    return packed.map(zstandard.ZstdDecompressor().decompress)
 
 
 def write_training_order(
@@ -121,19 +127,47 @@ def write_training_order(
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(training_slots(numbers.to_numpy(), size, key))
 
-    ordered = (
-        sequences.join(F.broadcast(offsets), "task")
-        .withColumn("slot", slot(F.col("offset") + F.col("place")))
-        .withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS).cast("int"))
-        .select("slot", "doc_ids", "n_tokens", "packed", "shard")
-        .repartitionByRange(max(1, -(-size // SHARD_ROWS)), "shard")
-        .sortWithinPartitions("slot")
-    )
-    ordered.mapInArrow(_unpacked, STORED).write.option("compression", "zstd").partitionBy("shard").parquet(store)
-
-
-def read_training_order(spark: SparkSession, store: str, first_slot: int = 0) -> DataFrame:
-    """The stored sequences from ``first_slot`` on; earlier shards are not
-    opened.  ``tokens`` holds little-endian 16-bit ids."""
-    rows = spark.read.schema(STORED).parquet(store)
-    return rows.where((F.col("shard") >= first_slot // SHARD_ROWS) & (F.col("slot") >= first_slot))
+    numbered = sequences.join(F.broadcast(offsets), "task").withColumn("slot", slot(F.col("offset") + F.col("place")))
+    placed = numbered.withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS).cast("int"))
+    placed.select(*(field.split()[0] for field in INDEX.split(", "))).write.parquet(posixpath.join(store, "index"))
+    # Each shard is one partition, which writes one file.
+    dealt = placed.select("slot", "shard", _packed("tokens").alias("packed")).repartitionById(max(1, -(-size // SHARD_ROWS)), "shard")
+    records = dealt.select("slot", "shard", _unpacked("packed").cast("string").alias("value")).sortWithinPartitions("shard", "slot")
+    shards = records.select("value", "shard").write.option("lineSep", CLOSED_BY).partitionBy("shard")
+    shards.text(posixpath.join(store, "shards"), compression="none")
+
+
+def slot_place(slot: int, length: int = SEQUENCE_TOKENS) -> tuple[int, int, int]:
+    """Where a slot's tokens are: its shard, the first byte and their number."""
+    stride = 2 * length
+    return slot // SHARD_ROWS, slot % SHARD_ROWS * (stride + len(CLOSED_BY)), stride
+
+
+def _cut_shards(first_slot: int, length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stride = 2 * length
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
+                records, start = memoryview(content.as_py()), shard * SHARD_ROWS
+                slots = range(max(first_slot, start), start + len(records) // (stride + len(CLOSED_BY)))
+                places = (slot_place(slot, length)[1] for slot in slots)
+                tokens = pa.array([bytes(records[at : at + stride]) for at in places], pa.binary())
+                columns = [pa.array(slots, pa.int64()), pa.array([shard] * len(slots), pa.int32()), tokens]
+                yield pa.RecordBatch.from_arrays(columns, names=["slot", "shard", "tokens"])
+
+    return cut
+
+
+def read_training_order(spark: SparkSession, store: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The stored sequences from ``first_slot`` on: ``slot``, ``shard`` and
+    ``tokens``, little-endian 16-bit ids.  Earlier shards are not opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(posixpath.join(store, "shards"))
+    if "shard" not in files.columns:  # an empty store
+        files = files.withColumn("shard", F.lit(0))
+    wanted = files.where(F.col("shard") >= first_slot // SHARD_ROWS).select("shard", "content")
+    return wanted.mapInArrow(_cut_shards(first_slot, length), "slot bigint, shard int, tokens binary")
+
+
+def read_index(spark: SparkSession, store: str) -> DataFrame:
+    """``slot``, ``shard``, ``doc_ids`` and ``n_tokens`` of every sequence."""
+    return spark.read.schema(INDEX).parquet(posixpath.join(store, "index"))

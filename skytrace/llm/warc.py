@@ -35,6 +35,7 @@ ARC_FIELDS = {
 }
 LEAST_REVISIT = 100
 RECORDS_PER_FILE = 1_000
+BATCH_BYTES = 32 << 20
 BREAK = "\r\n\r\n"
 
 REPEATABLE = "file string, offset bigint, date string, payload_digest string"
@@ -99,6 +100,18 @@ def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)], names=[name for name, _ in fields])
 
 
+def _tables(rows: Iterator[tuple], schema: str) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of some ``BATCH_BYTES``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, bytes))
+        if size >= BATCH_BYTES:
+            yield _table(held, schema)
+            held, size = [], 0
+    yield _table(held, schema)
+
+
 def _plain(content: bytes) -> bytes:
     """The content of an archive file, compressed or not."""
     return gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
@@ -135,19 +148,18 @@ def _repeatable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(file: str, content: bytes, revisits: list[dict] | None) -> Iterator[tuple]:
+        first = {r["offset"]: record_id(r["first"]["file"], r["first"]["offset"]) for r in revisits or ()}
+        for offset, header, body in parse_arc(_plain(content)):
+            headers, payload = split_http(body)
+            digest, refers_to = hashlib.sha256(payload).hexdigest(), first.get(offset)
+            kind = "revisit" if refers_to else "response" if header["url"] else "resource"
+            target = header["url"] or f"urn:arc:{offset}"
+            yield record_id(file, offset), kind, target, warc_date(header["date"]), refers_to, digest, headers, b"" if refers_to else payload
+
     for batch in batches:
-        for file, content, revisits in zip(*(batch.column(c).to_pylist() for c in ("path", "content", "revisits"))):
-            first = {r["offset"]: record_id(r["first"]["file"], r["first"]["offset"]) for r in revisits or ()}
-            rows = []
-            for offset, header, body in parse_arc(_plain(content)):
-                headers, payload = split_http(body)
-                digest, refers_to = hashlib.sha256(payload).hexdigest(), first.get(offset)
-                kind = "revisit" if refers_to else "response" if header["url"] else "resource"
-                target = header["url"] or f"urn:arc:{offset}"
-                rows.append(
-                    (record_id(file, offset), kind, target, warc_date(header["date"]), refers_to, digest, headers, b"" if refers_to else payload)
-                )
-            yield _table(rows, RECORDS)
+        for row in zip(*(batch.column(c) for c in ("path", "content", "revisits"))):
+            yield from _tables(records(*(value.as_py() for value in row)), RECORDS)
 
 
 def to_records(files: DataFrame) -> DataFrame:
@@ -211,18 +223,20 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(content: bytes) -> Iterator[tuple]:
+        for fields, block in parse_warc(_plain(content)):
+            headers, payload = split_http(block)
+            digest = fields["warc-payload-digest"].removeprefix("sha256:")
+            if fields["warc-type"] != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
+                raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
+            yield (
+                fields["warc-record-id"], fields["warc-type"], fields["warc-target-uri"], fields["warc-date"],
+                fields.get("warc-refers-to"), digest, headers, payload,
+            )
+
     for batch in batches:
-        for content in batch.column("content").to_pylist():
-            rows = []
-            for fields, block in parse_warc(_plain(content)):
-                headers, payload = split_http(block)
-                digest = fields["warc-payload-digest"].removeprefix("sha256:")
-                if fields["warc-type"] != "revisit" and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError(f"payload of {fields['warc-record-id']} does not match its digest")
-                rows.append(
-                    (fields["warc-record-id"], fields["warc-type"], fields["warc-target-uri"], fields["warc-date"], fields.get("warc-refers-to"), digest, headers, payload)
-                )
-            yield _table(rows, RECORDS)
+        for content in batch.column("content"):
+            yield from _tables(records(content.as_py()), RECORDS)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -232,6 +246,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(_records, RECORDS)
 
 
+def with_referred(records: DataFrame, name: str, *values: str) -> DataFrame:
+    """``records`` (``record_id``, ``type``, ``refers_to`` and others) with
+    ``name``: a struct of the ``values`` of the response that a revisit refers
+    to, null for all other records."""
+    first = records.where("type = 'response'").select(F.col("record_id").alias("refers_to"), F.struct(*values).alias(name))
+    return records.join(first, "refers_to", "left")
+
+
 def convert(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     """Convert a folder of ARC files to a new folder of WARC files."""
     write_warc(to_records(read_arc(spark, arc_path)), warc_path)
