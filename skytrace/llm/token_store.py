@@ -20,9 +20,8 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skytrace.llm.staging import staged
 from skytrace.llm.tokens import encoder, rank_file
@@ -92,14 +91,25 @@ def _sequences(path: str, length: int):
     return cut
 
 
-@F.pandas_udf(T.BinaryType())
-def _packed(tokens: pd.Series) -> pd.Series:
-    return tokens.map(zstandard.ZstdCompressor(3).compress)
+def _dealt(size: int, key: int):
+    """Each sequence's slot and shard, and its tokens packed for the way."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(3)
+        for batch in batches:
+            slots = training_slots(batch.column("number").to_numpy(), size, key)
+            packed = pa.array([packer.compress(tokens) for tokens in batch.column("tokens").to_pylist()], pa.binary())
+            columns = [pa.array(slots), pa.array((slots // SHARD_ROWS).astype(np.int32)), packed]
+            yield pa.RecordBatch.from_arrays(columns, names=["slot", "shard", "packed"])
+
+    return deal
 
 
-@F.pandas_udf(T.BinaryType())
-def _unpacked(packed: pd.Series) -> pd.Series:
-    return packed.map(zstandard.ZstdDecompressor().decompress)
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reader = zstandard.ZstdDecompressor()
+    for batch in batches:
+        tokens = pa.array([reader.decompress(packed) for packed in batch.column("packed").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("slot"), batch.column("shard"), tokens], names=["slot", "shard", "tokens"])
 
 
 def write_training_order(
@@ -127,12 +137,13 @@ def write_training_order(
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(training_slots(numbers.to_numpy(), size, key))
 
-    numbered = sequences.join(F.broadcast(offsets), "task").withColumn("slot", slot(F.col("offset") + F.col("place")))
-    placed = numbered.withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS).cast("int"))
-    placed.select(*(field.split()[0] for field in INDEX.split(", "))).write.parquet(posixpath.join(store, "index"))
+    numbered = sequences.join(F.broadcast(offsets), "task").withColumn("number", F.col("offset") + F.col("place"))
+    index = numbered.select(slot("number").alias("slot"), "doc_ids", "n_tokens")
+    index.withColumn("shard", F.floor(F.col("slot") / SHARD_ROWS).cast("int")).write.parquet(posixpath.join(store, "index"))
     # Each shard is one partition, which writes one file.
-    dealt = placed.select("slot", "shard", _packed("tokens").alias("packed")).repartitionById(max(1, -(-size // SHARD_ROWS)), "shard")
-    records = dealt.select("slot", "shard", _unpacked("packed").cast("string").alias("value")).sortWithinPartitions("shard", "slot")
+    dealt = numbered.select("number", "tokens").mapInArrow(_dealt(size, key), "slot bigint, shard int, packed binary")
+    together = dealt.repartitionById(max(1, -(-size // SHARD_ROWS)), "shard").mapInArrow(_unpacked, "slot bigint, shard int, tokens binary")
+    records = together.withColumn("value", F.col("tokens").cast("string")).sortWithinPartitions("shard", "slot")
     shards = records.select("value", "shard").write.option("lineSep", CLOSED_BY).partitionBy("shard")
     shards.text(posixpath.join(store, "shards"), compression="none")
 
@@ -143,29 +154,23 @@ def slot_place(slot: int, length: int = SEQUENCE_TOKENS) -> tuple[int, int, int]
     return slot // SHARD_ROWS, slot % SHARD_ROWS * (stride + len(CLOSED_BY)), stride
 
 
-def _cut_shards(first_slot: int, length: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stride = 2 * length
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                records, start = memoryview(content.as_py()), shard * SHARD_ROWS
-                slots = range(max(first_slot, start), start + len(records) // (stride + len(CLOSED_BY)))
-                places = (slot_place(slot, length)[1] for slot in slots)
-                tokens = pa.array([bytes(records[at : at + stride]) for at in places], pa.binary())
-                columns = [pa.array(slots, pa.int64()), pa.array([shard] * len(slots), pa.int32()), tokens]
-                yield pa.RecordBatch.from_arrays(columns, names=["slot", "shard", "tokens"])
-
-    return cut
-
-
 def read_training_order(spark: SparkSession, store: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """The stored sequences from ``first_slot`` on: ``slot``, ``shard`` and
     ``tokens``, little-endian 16-bit ids.  Earlier shards are not opened."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(posixpath.join(store, "shards"))
     if "shard" not in files.columns:  # an empty store
         files = files.withColumn("shard", F.lit(0))
-    wanted = files.where(F.col("shard") >= first_slot // SHARD_ROWS).select("shard", "content")
-    return wanted.mapInArrow(_cut_shards(first_slot, length), "slot bigint, shard int, tokens binary")
+    first = (F.col("shard") * SHARD_ROWS).cast("bigint")
+    stride = slot_place(1, length)[1]
+    last = first + F.col("length") / stride - 1
+    slots = F.sequence(F.greatest(first, F.lit(first_slot).cast("bigint")), last.cast("bigint"))
+
+    def record(slot: Column) -> Column:
+        start = ((slot - first) * stride + 1).cast("int")
+        return F.struct(slot.alias("slot"), "shard", F.substring("content", start, F.lit(stride - len(CLOSED_BY))).alias("tokens"))
+
+    wanted = files.where((F.col("shard") >= first_slot // SHARD_ROWS) & (last >= first_slot))
+    return wanted.select(F.inline(F.transform(slots, record)))
 
 
 def read_index(spark: SparkSession, store: str) -> DataFrame:
