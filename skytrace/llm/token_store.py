@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytrace.llm.staging import staged
@@ -154,23 +154,29 @@ def slot_place(slot: int, length: int = SEQUENCE_TOKENS) -> tuple[int, int, int]
     return slot // SHARD_ROWS, slot % SHARD_ROWS * (stride + len(CLOSED_BY)), stride
 
 
+def _cut_shards(first_slot: int, length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stride = slot_place(1, length)[1]
+        for batch in batches:
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
+                records, start = content.as_py(), shard * SHARD_ROWS
+                slots = range(max(first_slot, start), start + len(records) // stride)
+                places = (slot_place(slot, length)[1] for slot in slots)
+                tokens = pa.array([records[at : at + 2 * length] for at in places], pa.binary())
+                columns = [pa.array(slots, pa.int64()), pa.array([shard] * len(slots), pa.int32()), tokens]
+                yield pa.RecordBatch.from_arrays(columns, names=["slot", "shard", "tokens"])
+
+    return cut
+
+
 def read_training_order(spark: SparkSession, store: str, first_slot: int = 0, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """The stored sequences from ``first_slot`` on: ``slot``, ``shard`` and
     ``tokens``, little-endian 16-bit ids.  Earlier shards are not opened."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(posixpath.join(store, "shards"))
     if "shard" not in files.columns:  # an empty store
         files = files.withColumn("shard", F.lit(0))
-    first = (F.col("shard") * SHARD_ROWS).cast("bigint")
-    stride = slot_place(1, length)[1]
-    last = first + F.col("length") / stride - 1
-    slots = F.sequence(F.greatest(first, F.lit(first_slot).cast("bigint")), last.cast("bigint"))
-
-    def record(slot: Column) -> Column:
-        start = ((slot - first) * stride + 1).cast("int")
-        return F.struct(slot.alias("slot"), "shard", F.substring("content", start, F.lit(stride - len(CLOSED_BY))).alias("tokens"))
-
-    wanted = files.where((F.col("shard") >= first_slot // SHARD_ROWS) & (last >= first_slot))
-    return wanted.select(F.inline(F.transform(slots, record)))
+    wanted = files.where(F.col("shard") >= first_slot // SHARD_ROWS).select("shard", "content")
+    return wanted.mapInArrow(_cut_shards(first_slot, length), "slot bigint, shard int, tokens binary")
 
 
 def read_index(spark: SparkSession, store: str) -> DataFrame:
