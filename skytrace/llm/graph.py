@@ -4,7 +4,7 @@ Alternating star operations: every node hands its larger neighbours, then
 its smaller ones, to the smallest node it knows.  The edges become stars
 around each component's smallest node after a logarithmic number of rounds.
 Nodes and edges never leave the executors; each round is staged on shared
-storage.
+storage.  Nodes with very many neighbours are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -12,22 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytrace.llm.hot_keys import MOST, join_around
 from skytrace.llm.staging import staged
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, node: str, other: str, count: int) -> DataFrame:
+    """``edges``, ``count`` in number, with ``m``: the smallest neighbour of ``node``."""
+    lowest = edges.groupBy(node).agg(F.min(other).alias("m"), F.count(F.lit(1)).alias("n"))
+    hot = lowest.where(F.col("n") > count / MOST)
+    return join_around(edges, lowest.drop("n"), hot.drop("n"), node)
+
+
+def _large_star(edges: DataFrame, count: int) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.join(lowest, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    joined = _with_lowest(both, "u", "v", 2 * count).where("v > u")
+    return joined.select(F.col("v").alias("a"), F.least("u", "m").alias("b")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = edges.join(lowest, "a")
-    moved = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(lowest.select("a", F.col("m").alias("b"))).distinct()
+def _small_star(edges: DataFrame, count: int) -> DataFrame:
+    # The edge to the smallest neighbour stays; the others move on to it.
+    ends = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+    return _with_lowest(edges, "a", "b", count).select(ends.alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -42,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = staged(edges, "components")
     before = _state(edges)
     while before[0]:
-        edges = staged(_small_star(_large_star(edges)), "components")
+        stars = staged(_large_star(edges, before[0]), "components")
+        edges = staged(_small_star(stars, stars.count()), "components")
         after = _state(edges)
         if after == before:
             break

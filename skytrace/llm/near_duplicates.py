@@ -16,9 +16,10 @@
 
 Equal sets are one node of the graph, so copies cost nothing after the first
 step.  A large family is cut into blocks by hash, and each pair of blocks is
-one unit of work, which bounds a task's memory without losing a pair.  Nodes
-are 64-bit set hashes: two different sets out of six billion are expected to
-share one.
+one unit of work, which bounds a task's memory without losing a pair.  Copies
+of one text are never brought together: one of them is read again for the full
+sets, and the others get their component where they are.  Nodes are 64-bit set
+hashes: two different sets out of six billion are expected to share one.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytrace.llm.graph import connected_components
+from skytrace.llm.hot_keys import spread_join
 from skytrace.llm.staging import staged
 from skytrace.llm.words import mix, shingle_set
 
@@ -91,12 +93,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append(band_keys(registers(hashes)) if len(hashes) else None)
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column("doc_id"),
                 batch.column("text_key"),
                 pa.array(sizes, pa.int64()),
                 pa.array(nodes, pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())),
             ],
-            names=["text_key", "n_shingles", "node", "bands"],
+            names=["doc_id", "text_key", "n_shingles", "node", "bands"],
         )
 
 
@@ -176,39 +179,52 @@ def keyed_rows(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.struct("*").alias("row"), text_key(F.col(text)).alias("text_key"))
 
 
-def duplicate_classes(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per distinct text of ``docs``: ``text_key``, ``n_shingles``, ``node``
-    (its shingle set) and ``component`` (the same for all linked sets).
-    Texts that are null or without words have no row."""
-    keyed = docs.select(F.col(text).cast("binary").alias("text"), text_key(F.col(text)).alias("text_key"))
-    sketches = staged(
-        keyed.mapInArrow(_sketches, "text_key binary, n_shingles bigint, node bigint, bands array<bigint>").where("node IS NOT NULL"),
-        "sketches",
-    )
+def copy_key(doc_id: Column) -> Column:
+    """Tells the copies of one text apart, null ids included."""
+    return F.xxhash64(doc_id)
+
+
+def _components(keyed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """``(node, root)`` of every shingle set that is linked to another one."""
     banded = sketches.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
     meetings = banded.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b"))
     families = staged(connected_components(meetings), "families")
 
-    texts = sketches.groupBy("node").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("n_shingles"))
-    members = families.join(texts, "node")
+    copy = F.struct("text_key", copy_key(F.col("doc_id")).alias("copy"))
+    sets = sketches.groupBy("node").agg(F.min(copy).alias("text"), F.max("n_shingles").alias("n_shingles"))
+    members = families.join(sets, "node").select("root", "node", "n_shingles", "text.*")
     blocks = members.groupBy("root").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks")
     )
     placed = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    # The first copy of each representative text; all copies hash to its key.
-    found = keyed.join(placed, "text_key").dropDuplicates(["text_key"])
+    # One copy of each set's text; rows repeated with their id are dropped last.
+    copies = keyed.select("text", "text_key", copy_key(F.col("doc_id")).alias("copy"))
+    found = copies.join(placed, ["text_key", "copy"]).dropDuplicates(["text_key", "copy"])
     units = found.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))).select(
         "root", "node", "text", "block",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
     )
     links = units.groupBy("root", "low", "high").applyInArrow(_confirm(percent), "a bigint, b bigint")
-    components = connected_components(links)
-    return (
-        sketches.select("text_key", "n_shingles", "node").distinct()
-        .join(components, "node", "left")
-        .select("text_key", "n_shingles", "node", F.coalesce("root", "node").alias("component"))
+    return connected_components(links)
+
+
+def duplicate_classes(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles`` and
+    ``component``, the same for all linked shingle sets and null for texts that
+    are null or without words."""
+    keyed = docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"), text_key(F.col(text)).alias("text_key")
     )
+    id_type = keyed.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, text_key binary, n_shingles bigint, node bigint, bands array<bigint>"
+    sketches = staged(keyed.mapInArrow(_sketches, schema), "sketches")
+    worded = sketches.where("node IS NOT NULL")
+    components = staged(_components(keyed, worded, percent), "components")
+    rows = sketches.select("doc_id", "text_key", "n_shingles", "node")
+    classes = spread_join(rows, components, "node").select(*rows.columns, F.coalesce("root", "node").alias("component"))
+    wordless = rows.where("node IS NULL").withColumn("component", F.col("node"))
+    return staged(classes.unionByName(wordless).drop("node"), "classes")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,31 +236,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id",
     is at least ``percent`` / 100.  Null texts and texts without words have no
     shingles and stand alone.  Repeated rows share their component; a null id
     never names a component that has another id, and is never ``kept``."""
-    classes = staged(duplicate_classes(docs, percent, doc_id, text), "classes")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), text_key(F.col(text)).alias("text_key"))
-    placed = staged(rows.join(classes, "text_key", "left").select("doc_id", "n_shingles", "component"), "placed")
-    names = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(names, "component", "left")
-    component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return named.select(
-        "doc_id",
-        F.coalesce("n_shingles", F.lit(0)).cast("bigint").alias("n_shingles"),
-        component_id.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component_id, F.lit(False)).alias("kept"),
-    )
+    classes = duplicate_classes(docs, percent, doc_id, text).drop("text_key")
+    worded = classes.where("component IS NOT NULL")
+    names = worded.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    alone = classes.where("component IS NULL").withColumn("component_id", F.col("doc_id"))
+    named = spread_join(worded, names, "component").unionByName(alone)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return named.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each component: the one with the smallest id,
     null ids last.  Rows without words are all kept.  Other columns may have any
     name."""
-    classes = staged(duplicate_classes(docs, percent, doc_id, text), "classes")
-    rows = keyed_rows(docs, text).withColumn("id", F.col("row")[doc_id])
+    classes = duplicate_classes(docs, percent, doc_id, text).where("component IS NOT NULL")
     # Order: rows with an id first, then by id, then by text.
-    first = F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first")
-    winners = rows.select("id", "text_key").join(classes, "text_key").groupBy("component").agg(first)
-    winners = winners.select(F.col("first.id").alias("winner_id"), F.col("first.text_key").alias("winner_key"))
-    wins = (F.col("text_key") == F.col("winner_key")) & F.col("id").eqNullSafe(F.col("winner_id"))
-    kept = rows.join(winners, wins, "left_semi").dropDuplicates(["text_key"])
-    wordless = rows.join(classes, "text_key", "left_anti")
-    return kept.unionByName(wordless).select("row.*")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    winners = classes.groupBy("component").agg(first).select("first.text_key", copy_key(F.col("first.doc_id")).alias("copy"))
+    rows = keyed_rows(docs, text).withColumn("copy", copy_key(F.col("row")[doc_id]))
+    kept = rows.join(winners, ["text_key", "copy"], "left_semi").dropDuplicates(["text_key", "copy"])
+    has_words = F.coalesce(F.col("row")[text].cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return kept.unionByName(rows.where(~has_words)).select("row.*")
