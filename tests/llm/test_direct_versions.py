@@ -59,6 +59,16 @@ def test_words_outside_the_table_count_like_the_others(spark, monkeypatch):
     assert scores() == whole
 
 
+def test_the_language_model_learns_from_long_texts_alone(spark):
+    tongues = [_text(random.Random(i), 150).split() for i in (7, 8)]
+    rows = [(i, " ".join(random.Random(i).choices(tongues[i % 2], k=20_000))) for i in range(14)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert min(len(text) for _, text in rows) > 1 << 16
+    held_out = [r for r in language_model.text_scores(table, F.col("doc_id") % 7 == 2).collect() if r.held_out]
+    # Knowing the tongue halves the words to choose from: 0.3 a token at most.
+    assert len(held_out) == 2 and all(r.score - r.base_score > 0.2 * r.n_tokens for r in held_out)
+
+
 def test_class_probabilities_sum_to_one():
     shares = np.random.default_rng(3).dirichlet(np.ones(language_model.CLASSES))
     model = language_model.LogBilinear.initial(shares)
