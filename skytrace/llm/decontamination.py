@@ -16,11 +16,14 @@ slots.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,8 @@ RUN_SHARE = 0.75
 # Size of the filter that windows pass before the join: one byte a place.
 FILTER_BITS = 22
 MEMORY = 300_000
+# Bytes of text that are cut into windows together, few enough for a processor's cache.
+BLOCK = 1 << 20
 
 # Units recognised after a number.
 UNITS = frozenset(
@@ -54,7 +59,9 @@ UNITS = frozenset(
     "v a j kj cal kcal pa bar b kb mb gb tb usd eur gbp dollar dollars euro euros cent cents percent".split()
 )
 _NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/]*")
+_MARKS = string.punctuation.replace("_", "")
 NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Flags in the lowest bits of a word's code.
 _IS_NUMBER, _IS_UNIT, _CAPITAL, _ENDS = (np.uint64(1 << i) for i in range(4))
 
@@ -63,15 +70,20 @@ class _Codes(dict):
     """Word -> hash of its letters and digits, with flags; 0 when it has none."""
 
     def __missing__(self, word: str) -> int:
-        core = re.sub(r"^\W+|\W+$", "", word)
-        flags = 8 if word.rstrip("\"')]»”").endswith((".", "!", "?", ":")) else 0
-        if _NUMBER.fullmatch(core):
+        core, flags = word, 0
+        if not word.isalnum():
+            core = word.strip(_MARKS)
+            if not (core[:1].isalnum() and core[-1:].isalnum()):
+                core = re.sub(r"^\W+|\W+$", "", word)
+            flags = 8 if word.rstrip("\"')]»”").endswith((".", "!", "?", ":")) else 0
+        lower = core.lower()
+        if core[:1].isdigit() and _NUMBER.fullmatch(core):
             flags |= 1
-        elif core.lower() in UNITS or word[:1] in "%°":
+        elif lower in UNITS or word[:1] in "%°":
             flags |= 2
         elif core[:1].isupper():
             flags |= 4
-        code = xxhash.xxh3_64_intdigest(core.lower() or word[:1]) & ~15 | flags if core or flags & 3 else 0
+        code = xxhash.xxh3_64_intdigest(lower or word[:1]) & ~15 | flags if core or flags & 3 else 0
         if len(self) < MEMORY:
             self[word] = code
         return code
@@ -80,96 +92,134 @@ class _Codes(dict):
 _CODES = _Codes()
 
 
-class Template(NamedTuple):
-    """Template tokens of a text and, at placeholders, their values (elsewhere
-    0); its plain words and the token that each belongs to."""
+class Templates(NamedTuple):
+    """Template tokens of texts, one text after the other, and, at placeholders,
+    their values (elsewhere 0); the plain words and the token that each belongs
+    to; the text that each token and each word belongs to."""
 
     tokens: np.ndarray
     slots: np.ndarray
     words: np.ndarray
     owners: np.ndarray
+    token_texts: np.ndarray
+    word_texts: np.ndarray
 
 
-def template(text: str | None) -> Template:
-    words = (text or "").split()
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
+def templates(texts: list[str | None]) -> Templates:
+    split = [text.split() if text else [] for text in texts]
+    counts = np.fromiter(map(len, split), np.int64, len(split))
+    codes = np.fromiter(map(_CODES.__getitem__, chain.from_iterable(split)), np.uint64, counts.sum())
+    places = np.repeat(np.arange(len(split)), counts)[codes != 0]
     codes = codes[codes != 0]
-    if not len(codes):
-        return Template(codes, codes, codes, codes)
     values = codes >> np.uint64(4)
-    starts = np.append(True, (codes[:-1] & _ENDS) != 0)
     number = (codes & _IS_NUMBER) != 0
-    unit = ((codes & _IS_UNIT) != 0) & np.append(False, number[:-1])
-    name = ((codes & _CAPITAL) != 0) & ~starts
-    tokens = np.select([number, unit, name], [NUMBER, UNIT, NAME], values)
+    unit = (codes & _IS_UNIT) != 0
+    name = (codes & _CAPITAL) != 0
+    # The first word of a text follows nothing and starts a sentence.
+    follows = places[1:] == places[:-1]
+    unit[:1] = name[:1] = False
+    unit[1:] &= follows & number[:-1]
+    name[1:] &= follows & ((codes[:-1] & _ENDS) == 0)
+    tokens = values.copy()
+    for kind, placeholder in (name, NAME), (unit, UNIT), (number, NUMBER):
+        tokens[kind] = placeholder
     slots = np.where(number | unit | name, values, np.uint64(0))
     # Consecutive names are one placeholder; its value covers all of them.
-    first = ~(name & np.append(False, name[:-1]))
+    first = np.ones(len(codes), bool)
+    first[1:] = ~(name[1:] & name[:-1])
     owners = np.cumsum(first) - 1
-    if not first.all():
-        heads = np.flatnonzero(first)
-        slots = np.where(name, np.add.reduceat(slots, heads)[owners], slots)[heads]
-        tokens = tokens[heads]
-    return Template(tokens, slots, values, owners)
+    heads = np.flatnonzero(first)
+    if len(heads) < len(codes):
+        slots = np.where(name[heads], np.add.reduceat(slots, heads), slots[heads])
+    return Templates(tokens[heads], slots, values, owners, places[heads], places)
 
 
 def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
-    total = np.full(max(0, len(tokens) - width + 1), width, np.uint64)
-    for i in range(width):
-        total = mix(total + tokens[i : i + len(total)])
-    return total
+    """Hashes of all windows, each put together from those of its two halves."""
+    if width == 1:
+        return tokens
+    half = width // 2
+    left = window_hashes(tokens, half)
+    right = left if width == 2 * half else window_hashes(tokens, width - half)
+    count = max(0, len(tokens) - width + 1)
+    return mix(left[:count] * _FACTOR + right[half : half + count])
 
 
-def _short_lines(text: str | None) -> list[Template]:
-    """The lines of a text that an item shorter than a window may equal, and the
-    text itself if it is as short."""
-    return [template(line) for line in {text or "", *(text or "").splitlines()} if 0 < len(line.split(None, SHORT)) < SHORT]
+def _short_lines(texts: list[str | None]) -> tuple[list[int], list[str]]:
+    """The lines that an item shorter than a window may equal, texts that are as
+    short included, and the place of the text that each is from."""
+    lines = [(i, line) for i, text in enumerate(texts) if text for line in {text, *text.splitlines()} if 0 < len(line.split(None, SHORT)) < SHORT]
+    return [i for i, _ in lines], [line for _, line in lines]
 
 
-def _signed(values: np.ndarray) -> list[int]:
-    return np.asarray(values, np.uint64).view(np.int64).tolist()
+WINDOWS = "key binary, plain boolean, width int, hash bigint, place int, last int, slots array<bigint>, length int, literals int"
 
 
-WINDOWS = "key binary, plain boolean, width int, hash bigint, place int, last int, slots array<bigint>, length int, literals int"
+def _filter_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A window's two places in the filter: the highest and the lowest bits."""
+    return hashes >> np.uint64(64 - FILTER_BITS), hashes & np.uint64((1 << FILTER_BITS) - 1)
+
+
+def _cut(texts: Templates, plain: bool, width: int, table: np.ndarray | None) -> tuple[np.ndarray, list[pa.Array]]:
+    """The windows of one kind that pass the filter: the text that each is from,
+    and the columns of ``WINDOWS`` after its key.  Windows below the full width
+    are whole texts."""
+    cells, owner = (texts.words, texts.word_texts) if plain else (texts.tokens, texts.token_texts)
+    hashes = window_hashes(cells, width)
+    at = np.arange(len(hashes))
+    if table is not None:
+        high, low = _filter_places(hashes)
+        at = np.flatnonzero(table[high])
+        at = at[table[low[at]]]
+    at = at[owner[at] == owner[at + width - 1]]
+    if width < WINDOW:
+        at = at[np.searchsorted(owner, owner[at], "right") - np.searchsorted(owner, owner[at]) == width]
+    text = owner[at]
+    place, last = (texts.owners[at], texts.owners[at + width - 1]) if plain else (at, at + width - 1)
+    cover = place[:, None] + np.arange(width)
+    inside = cover <= last[:, None]
+    cover = np.minimum(cover, last[:, None])
+    part = texts.slots[cover]
+    # A name at the edge may go on outside, joined with words that are not the item's.
+    edge = (cover == place[:, None]) | (cover == last[:, None])
+    kept = inside & (part != 0) & ~(edge & (texts.tokens[cover] == NAME))
+    start = np.searchsorted(texts.token_texts, text)
+    length = np.searchsorted(texts.token_texts, text, "right") - start
+    slots = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept.sum(1))), pa.int32()), pa.array(part[kept].view(np.int64)))
+    literals = (inside & (part == 0)).sum(1)
+    numbers = [pa.array(column, pa.int32()) for column in (place - start, last - start, length, literals)]
+    kind = [pa.array(np.full(len(at), plain)), pa.array(np.full(len(at), width), pa.int32())]
+    return text, [*kind, pa.array(hashes[at].view(np.int64)), *numbers[:2], slots, *numbers[2:]]
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``BLOCK`` bytes of text."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+        yield batch.slice(start, end - start)
 
 
 def _windows(wanted):
     """Windows of all texts, of template tokens and of plain words; with
     ``wanted``, a broadcast pair of kinds and filter, only those that may have
     a partner.  Places are those of template tokens in both kinds."""
+    names = [field.split()[0] for field in WINDOWS.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds, table = wanted.value if wanted else ((), None)
-        has_short = any(width < WINDOW for _, width in kinds)
-        for batch in batches:
-            rows = []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                whole = template(text)
-                short = _short_lines(text) if has_short else ()
-                own = [(False, min(WINDOW, len(whole.tokens))), (True, min(WINDOW, len(whole.words)))]
-                for plain, width, (tokens, slots, words, owners) in (
-                    (plain, width, piece)
-                    for plain, width in (kinds if wanted else own)
-                    for piece in ([whole] if width == WINDOW or not wanted else short)
-                ):
-                    cells = words if plain else tokens
-                    if not 0 < width <= len(cells) or width < WINDOW and width < len(cells):
-                        continue
-                    hashes = window_hashes(cells, width)
-                    places = np.flatnonzero(table[hashes >> np.uint64(64 - FILTER_BITS)]) if wanted else range(len(hashes))
-                    for at in places:
-                        place, last = (int(owners[at]), int(owners[at + width - 1])) if plain else (int(at), int(at) + width - 1)
-                        part = slots[place : last + 1]
-                        literals = int((part == 0).sum())
-                        # A name at the edge may go on outside, joined with
-                        # words that are not the item's.
-                        kept = part != 0
-                        kept[[0, -1]] &= tokens[[place, last]] != NAME
-                        rows.append((key, plain, width, int(hashes[at].view(np.int64)), place, last, _signed(part[kept]), len(tokens), literals))
-            names = [field.split()[0] for field in WINDOWS.split(", ")]
-            types = (pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.int32())
-            columns = list(zip(*rows)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        every = [(plain, width) for plain in (False, True) for width in range(1, WINDOW + 1)]
+        kinds, table = wanted.value if wanted else (every, None)
+        for block in chain.from_iterable(map(_blocks, batches)):
+            texts = block.column("text").to_pylist()
+            whole = short = range(len(texts)), templates(texts)
+            if wanted and any(width < WINDOW for _, width in kinds):
+                origins, lines = _short_lines(texts)
+                short = origins, templates(lines)
+            for plain, width in kinds:
+                origins, pieces = whole if width == WINDOW else short
+                text, columns = _cut(pieces, plain, width, table)
+                keys = block.column("key").take(pa.array(np.asarray(origins, np.int64)[text]))
+                yield pa.RecordBatch.from_arrays([keys, *columns], names=names)
 
     return cut
 
@@ -246,9 +296,9 @@ def benchmark_matches(
     asked = staged(questions.mapInArrow(_windows(None), WINDOWS), "benchmark-windows")
     # Both lists are bounded: by the window size and by the filter's size.
     kinds = [tuple(row) for row in asked.select("plain", "width").distinct().collect()]
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int")
+    places = F.array(F.shiftrightunsigned("hash", 64 - FILTER_BITS), F.col("hash").bitwiseAND((1 << FILTER_BITS) - 1))
     table = np.zeros(1 << FILTER_BITS, bool)
-    table[asked.select(place.alias("p")).distinct().toPandas()["p"].to_numpy(np.int64)] = True
+    table[asked.select(F.explode(places).alias("p")).distinct().toPandas()["p"].to_numpy(np.int64)] = True
     wanted = spark.sparkContext.broadcast((kinds, table))
 
     texts = docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skytrace.llm import decontamination, language_model, sharding, transcripts
@@ -107,3 +108,19 @@ def test_questions_are_found_where_a_direct_search_finds_them(spark):
     )
     want = {(i, item) for i, text in docs for item, question in questions[:12] if question in (text or "").lower()}
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want | {(201, 50), (202, 51)}
+
+
+def test_windows_are_cut_from_many_texts_at_once(monkeypatch):
+    draw = random.Random(6)
+    words = "the cat New York Tom. 5 km % \u2026 (A) b: 3,5 \u00c9t\u00e9 _x".split()
+    texts = [None, "", " "] + [" ".join(draw.choices(words, k=draw.randint(1, 30))) for _ in range(300)]
+    keys = [b"%d" % i for i in range(len(texts))]
+    batch = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(texts)], names=["key", "text"])
+    steps, mix = [], decontamination.mix
+    monkeypatch.setattr(decontamination, "mix", lambda values: steps.append(1) or mix(values))
+    cut = lambda *batches: sorted((tuple(map(str, row.values())) for b in decontamination._windows(None)(iter(batches)) for row in b.to_pylist()))
+    together = cut(batch)
+    assert len(steps) < len(texts)
+    assert together == cut(*(batch.slice(i, 1) for i in range(len(texts))))
+    monkeypatch.setattr(decontamination, "BLOCK", 500, raising=False)
+    assert together == cut(batch)
